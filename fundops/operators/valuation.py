@@ -47,6 +47,7 @@ def pool_nav(
     allocation: DataFrame,
     calendar: DataFrame,
     days: DataFrame | None = None,
+    seed: DataFrame | None = None,
 ) -> DataFrame:
     """NAV per business day and pool (fact_nav layout).
 
@@ -55,6 +56,10 @@ def pool_nav(
     position sums are reduced to one row per (day, pool), each pool's days are
     folded in date order with ``aggregate``; the fold's size is the number of
     days, independent of how many positions a pool holds.
+
+    ``days`` limits the valued days; ``seed`` (nav_date, pool_id, nav_cad)
+    holds stored NAVs, of which the one on the business day before the first
+    valued day is the fee base of that day.
     """
     values = position_values(internal, scrubbed, security, rates).withColumn("has_pos", F.lit(True))
     cash_last = cash.groupBy("feed_date", "pool_id").agg(
@@ -76,7 +81,7 @@ def pool_nav(
     fold = F.expr(
         f"""aggregate(
             array_sort(rows),
-            named_struct('last_date', CAST(NULL AS DATE), 'prior', CAST(NULL AS DOUBLE),
+            named_struct('last_date', seed_date, 'prior', seed_nav,
                          'out', CAST(array() AS {NAV_STATE})),
             (acc, x) -> named_struct(
                 'last_date', x.nav_date,
@@ -91,6 +96,15 @@ def pool_nav(
                      F.col("mgmt_fee_bps").cast("double").alias("bps"))
         ).alias("rows")
     )
+    if seed is None:
+        per_pool = per_pool.select("*", F.lit(None).cast("date").alias("seed_date"),
+                                   F.lit(None).cast("double").alias("seed_nav"))
+    else:
+        first = calendar_array(valued).select(F.col("days")[0].alias("d"))
+        before = calendar.join(first, F.col("cal_date") == F.col("d")).select("prior_date")
+        s = seed.where(F.col("nav_date") == before.scalar()).groupBy("pool_id").agg(
+            F.max("nav_date").alias("seed_date"), F.first("nav_cad").alias("seed_nav"))
+        per_pool = per_pool.join(s, "pool_id", "left")
     navs = per_pool.select("pool_id", F.inline(fold))
     units = allocation.groupBy("pool_id").agg(F.sum("units_held").alias("units"))
     n = navs.join(units, "pool_id", "left").withColumn("units", F.coalesce(F.col("units"), F.lit(0.0)))

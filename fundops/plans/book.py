@@ -20,11 +20,12 @@ from fundops.sources.tables import Tables
 
 
 class Book:
-    def __init__(self, tables: Tables, days: DataFrame | None = None):
+    def __init__(self, tables: Tables, days: DataFrame | None = None, nav_seed: DataFrame | None = None):
         """``days`` (a ``cal_date`` column) limits the days that are checked and valued, e.g. to the
         accepted days of a daily close; by default every business day of the feed window."""
         self.t = tables
         self._days = days
+        self._nav_seed = nav_seed
 
     @property
     def spark(self):
@@ -76,6 +77,7 @@ class Book:
             self.t.fact_position_internal, self.t.fact_cash, self.scrubbed, self.t.dim_security, self.rates,
             self.t.dim_pool, self.t.client_allocation, self.calendar,
             days=None if self._days is None else self.run_days.select("cal_date"),
+            seed=self._nav_seed,
         )
 
     @cached_property

@@ -404,3 +404,186 @@ def distinct_held_securities_approx(spark: SparkSession, data_dir: str) -> DataF
 
 def break_impact_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return _reports().break_impact_percentiles(book(spark, data_dir).breaks)
+
+
+# -- loading, daily close and restatement -----------------------------------
+
+
+def feed_day_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the six feeds of every complete delivered day; six status rows per listed day."""
+    from fundops.sources import landing
+
+    t = load(spark, data_dir)
+    st = store_for(spark, data_dir)
+    days = landing.land_feeds(t, st)
+    return landing.ingest_status(days, landing.landed_tables(t, st))
+
+
+def reference_data_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    from fundops.sources import landing
+
+    return landing.load_reference(load(spark, data_dir), store_for(spark, data_dir))
+
+
+def close_days(spark: SparkSession, tables, store: Store, days: DataFrame | None = None) -> DataFrame:
+    """Run the daily close over landed rows for ``days`` (default: every accepted day).
+
+    Checks, breaks, NAV and holdings are computed in one plan for all the days
+    and each result replaces its days in the store; triage is then written
+    onto the stored breaks and one status record per day is stored (Parquet and
+    one JSON document per day). Returns the status rows.
+    """
+    from fundops.operators import reports
+    from fundops.sources import landing
+
+    landed = landing.landed_tables(tables, store)
+    accepted = store.manifest().where(
+        F.col("table_name") == landing.LANDED_PREFIX + "fact_price"
+    ).select(F.col("day").alias("cal_date"))
+    if days is not None:
+        accepted = accepted.join(days.select("cal_date"), "cal_date", "left_semi")
+    b = Book(landed, days=accepted)
+    run_days = b.run_days.select("cal_date").checkpoint(eager=True)
+    from fundops.operators.valuation import NAV_COLUMNS
+
+    nav_schema = b.nav.schema
+    seed = store.read_days("fact_nav", nav_schema, "nav_date").select(*NAV_COLUMNS).checkpoint(eager=True)
+    b = Book(landed, days=run_days, nav_seed=seed)
+
+    def day_col(name: str) -> DataFrame:
+        return run_days.select(F.col("cal_date").alias(name))
+
+    store.replace_days("dq_result", b.dq, "run_date", days=day_col("run_date"))
+    breaks = b.breaks.join(F.broadcast(day_col("run_date")), "run_date", "left_semi")
+    store.replace_days("recon_exception", breaks, "run_date", days=day_col("run_date"))
+    store.replace_days("fact_nav", b.nav, "nav_date", days=day_col("nav_date"))
+    store.replace_days("fact_client_holding", b.holdings, "holding_date", days=day_col("holding_date"))
+    stored_breaks = store.read_days("recon_exception", b.breaks.schema, "run_date").join(
+        F.broadcast(day_col("run_date")), "run_date", "left_semi")
+    write_triage(store, stored_breaks, b.triage, day_col("run_date"))
+    # fresh reads: a DataFrame lists its files when created, and the writes above replaced some
+    dq = store.read_days("dq_result", b.dq.schema, "run_date")
+    nav = store.read_days("fact_nav", b.nav.schema, "nav_date")
+    final_breaks = store.read_days("recon_exception", b.breaks.schema, "run_date")
+    from fundops.operators import quality
+
+    status = reports.run_status(day_col("date"), quality.dq_scorecard(dq), nav, final_breaks)
+    store.replace_days("run_status", status, "date", days=day_col("date"))
+    stored = store.read_days("run_status", status.schema, "date")
+    (
+        stored.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        .partitionBy("date").json(store.path("run_status_json"))
+    )
+    return stored.join(F.broadcast(day_col("date")), "date", "left_semi")
+
+
+def daily_close_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest every delivered day, then close every accepted day; one status row per closed day."""
+    from fundops.sources import landing
+
+    t = load(spark, data_dir)
+    st = store_for(spark, data_dir)
+    landing.land_feeds(t, st)
+    return close_days(spark, t, st)
+
+
+def catch_up(spark: SparkSession, data_dir: str, store: Store, target=None) -> DataFrame:
+    """Business days up to ``target`` without stored NAV, in date order; they are then closed in one run.
+
+    Returns the list as it was before closing. A target outside the calendar is an error.
+    """
+    from pyspark.sql.window import Window
+
+    from fundops.operators.valuation import NAV_COLUMNS
+    from fundops.sources import landing
+
+    t = load(spark, data_dir)
+    calendar = cal.calendar_of(*[t.get(n) for n in cal_feeds()])
+    end = calendar.agg(F.max("cal_date")).scalar() if target is None else F.lit(target).cast("date")
+    known = calendar.where(F.col("cal_date") == end).count()
+    if known == 0:
+        raise ValueError(f"target {target} is not a business day of the feed window")
+    nav_schema = Book(t).nav.schema
+    closed = store.read_days("fact_nav", nav_schema, "nav_date").select(F.col("nav_date").alias("cal_date")).distinct()
+    todo = (
+        calendar.where(F.col("cal_date") <= end)
+        .join(closed, "cal_date", "left_anti")
+        .select("cal_date", F.row_number().over(Window.orderBy("cal_date")).cast("int").alias("run_order"))
+        .checkpoint(eager=True)
+    )
+    landing.land_feeds(t, store)
+    close_days(spark, t, store, days=todo.select("cal_date"))
+    return todo.select(F.col("cal_date").alias("run_date"), "run_order")
+
+
+def cal_feeds() -> tuple[str, ...]:
+    from fundops import settings
+
+    return settings.FEED_TABLES
+
+
+def catch_up_run(spark: SparkSession, data_dir: str, target=None) -> DataFrame:
+    """Catch-up over the store this application keeps for the input folder."""
+    app = spark.sparkContext.applicationId
+    key = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
+    st = Store.for_session(spark, name=f"fundops/{key}/catch_up/{app}")
+    return catch_up(spark, data_dir, st, target)
+
+
+def restate_day(spark: SparkSession, data_dir: str, store: Store, day, replacements: dict) -> DataFrame:
+    """Replace the landed rows of ``day`` for the given feeds and recompute that day and every later one.
+
+    ``replacements`` maps feed table names to DataFrames of corrected rows for
+    the day. The replaced feeds are committed together; checks, breaks, NAV
+    and holdings are then recomputed from ``day`` on, with the stored NAV of the
+    day before as the first fee base. Returns the recomputed NAV rows.
+    """
+    from fundops.sources import landing
+    from fundops.sources.store import new_load_id
+    from fundops.sources.tables import clean_nan
+
+    t = load(spark, data_dir)
+    d = F.lit(day).cast("date")
+    load_id = new_load_id()
+    names = []
+    for table, rows in replacements.items():
+        cols = t.get(table).columns
+        fixed = clean_nan(rows).select(*cols).withColumn("feed_date", d)
+        store.write_days(landing.LANDED_PREFIX + table, fixed.where(F.col("feed_date") == d), "feed_date", load_id)
+        names.append(landing.LANDED_PREFIX + table)
+    day_df = spark.range(1).select(d.alias("feed_date"))
+    store.publish_days(names, day_df, "feed_date", load_id)
+    later = store.manifest().where(F.col("table_name") == landing.LANDED_PREFIX + "fact_price").where(
+        F.col("day") >= d).select(F.col("day").alias("cal_date"))
+    close_days(spark, t, store, days=later)
+    nav = store.read_days("fact_nav", Book(t).nav.schema, "nav_date")
+    return nav.where(F.col("nav_date") >= d)
+
+
+def bi_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the nine tables of the BI model as headed CSV folders; one row per export."""
+    from fundops.sources import landing
+
+    b = book(spark, data_dir)
+    st = store_for(spark, data_dir)
+    breaks = b.breaks.join(b.triage.select("break_id", "root_cause", "resolution_note", "owner_team", "priority"),
+                           "break_id", "left")
+    recon = breaks.select(
+        "break_id", "run_date", "pool_id", "security_id", "break_type", "internal_qty", "custodian_qty", "qty_diff",
+        "mv_impact_cad", "severity", F.col("root_cause").alias("ai_root_cause"),
+        F.col("resolution_note").alias("ai_resolution_note"), F.col("owner_team").alias("ai_owner_team"),
+        F.col("priority").alias("ai_priority"), "status",
+    )
+    window = cal.feed_window(*b.feeds().values())
+    exports = {
+        "fact_nav": b.nav,
+        "fact_client_holding": b.holdings,
+        "recon_exception": recon,
+        "dq_result": b.dq,
+        "fact_trade": b.t.fact_trade,
+        "dim_pool": b.t.dim_pool,
+        "dim_security": b.t.dim_security,
+        "dim_client": b.t.dim_client,
+        "dim_date": landing.date_dimension(window),
+    }
+    return landing.export_csv(st, exports)

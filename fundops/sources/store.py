@@ -35,7 +35,8 @@ MANIFEST = "_manifest"
 def checkpoint_root(spark: SparkSession) -> str:
     """The session's checkpoint folder; on a local master without one, a new temporary folder."""
     conf = spark.sparkContext.getConf()
-    root = spark.sparkContext.getCheckpointDir() or conf.get("spark.checkpoint.dir", None)
+    # the configured folder, not the per-application subfolder Spark creates inside it
+    root = conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if root:
         return root
     if not spark.sparkContext.master.startswith("local"):
