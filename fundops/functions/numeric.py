@@ -12,9 +12,21 @@ SUM_TYPE = DecimalType(38, 10)
 
 
 def round_half_away(c: Column | str, digits: int) -> Column:
-    """Round half away from zero (Spark's ``round`` is HALF_UP on the decimal value)."""
+    """Round half away from zero as ``round(x * 10^d) / 10^d`` on doubles.
+
+    The scaled value is rounded to an integer (an exact tie only when the
+    double is exactly k + 0.5), then scaled back; this is the rule most SQL
+    engines apply to doubles. Adding 0.0 turns a negative zero positive.
+    """
     c = F.col(c) if isinstance(c, str) else c
-    return F.round(c, digits) + F.lit(0.0)
+    scale = float(10**digits)
+    return F.round(c * F.lit(scale), 0) / F.lit(scale) + F.lit(0.0)
+
+
+def sql_round(expr: str, digits: int) -> str:
+    """The same rounding as :func:`round_half_away`, as SQL text for lambda bodies."""
+    scale = float(10**digits)
+    return f"(round(({expr}) * {scale}D, 0) / {scale}D)"
 
 
 def nan_to_null(c: Column | str) -> Column:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fundops import settings
 from fundops.functions.numbering import number_within_groups
-from fundops.functions.numeric import round_half_away, strict_sum
+from fundops.functions.numeric import round_half_away, sql_round, strict_sum
 from fundops.operators.pricing import attach_rate
 
 NAV_COLUMNS = ["nav_date", "pool_id", "gross_asset_value_cad", "liabilities_cad", "nav_cad",
@@ -76,8 +76,8 @@ def pool_nav(
     g = g.withColumn("gross", round_half_away((cash_term + pos_term).cast("double"), 2))
     # the fee base is the prior business day's NAV when that day was valued and its NAV is not NULL
     base = "CASE WHEN acc.last_date = x.prior_date AND acc.prior IS NOT NULL THEN acc.prior ELSE x.gross END"
-    liab = f"round({base} * x.bps / {settings.BPS} / {settings.FEE_DAYS_PER_YEAR}, 2)"
-    nav = f"round(x.gross - {liab}, 2)"
+    liab = sql_round(f"{base} * x.bps / {settings.BPS} / {settings.FEE_DAYS_PER_YEAR}", 2)
+    nav = sql_round(f"x.gross - {liab}", 2)
     fold = F.expr(
         f"""aggregate(
             array_sort(rows),
