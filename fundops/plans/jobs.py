@@ -587,3 +587,32 @@ def bi_export(spark: SparkSession, data_dir: str) -> DataFrame:
         "dim_date": landing.date_dimension(window),
     }
     return landing.export_csv(st, exports)
+
+
+# -- streaming ---------------------------------------------------------------
+
+
+def _stream_store(spark: SparkSession, data_dir: str, name: str) -> Store:
+    key = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
+    return Store.for_session(spark, name=f"fundops/{key}/{name}")
+
+
+def feed_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land delivered days as a stream; resumes from its checkpoints."""
+    from fundops.streaming import jobs as streaming
+
+    return streaming.feed_stream_ingest_into(spark, data_dir, _stream_store(spark, data_dir, "feed_stream"))
+
+
+def dq_stream_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality checks revised as feed rows arrive; resumes from its checkpoints."""
+    from fundops.streaming import jobs as streaming
+
+    return streaming.dq_stream_monitor_into(spark, data_dir, _stream_store(spark, data_dir, "dq_stream"))
+
+
+def break_alert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """HIGH-break alerts per day and pool, revised as position, price and FX rows arrive."""
+    from fundops.streaming import jobs as streaming
+
+    return streaming.break_alert_stream_into(spark, data_dir, _stream_store(spark, data_dir, "alert_stream"))
