@@ -1,4 +1,4 @@
-"""Dense numbering of rows within groups without routing a whole group through one task."""
+"""Dense numbering of rows within groups, split so that no group is sorted whole in one task."""
 
 from __future__ import annotations
 
@@ -10,44 +10,32 @@ from pyspark.sql.window import Window
 def number_within_groups(
     df: DataFrame,
     group_cols: list[str],
+    split_col: str,
     order: list[Column],
     out: str = "seq",
-    num_partitions: int | None = None,
 ) -> DataFrame:
-    """Add ``out`` = 1, 2, ... within each group, following ``order``.
+    """Add ``out`` = 1, 2, ... within each group, ordered by ``split_col`` (NULLs last), then ``order``.
 
-    ``row_number()`` over a window partitioned by the group would sort each
-    group in a single task; a day's breaks of a very large pool would all land
-    there. Instead the rows are range-partitioned on (group, order), so a large
-    group is split across many tasks, and each row's global position is its
-    position inside its partition plus the row count of earlier partitions.
-    The tagged rows are checkpointed (to ``spark.checkpoint.dir``) so the
-    positions are fixed before they are aggregated; only two small tables
-    (rows per partition, first position per group) are joined back.
-    ``order`` should make the order total so that a recomputation gives the
-    same numbers.
+    A window partitioned by the group alone would sort a whole group (say a
+    day's breaks) in one task. Here rows are numbered within (group,
+    split_col) sub-groups, and each sub-group is offset by the row count of
+    the sub-groups before it: the counts (one row per sub-group) get a running
+    sum per group and are joined back. Both uses read the same shuffle of
+    ``df``, which Spark computes once. ``order`` should make the order total,
+    so that recomputing a lost partition gives the same numbers.
     """
-    spark = df.sparkSession
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    keys = [F.col(c).asc_nulls_last() for c in group_cols] + list(order)
-    pid = F.spark_partition_id().cast("long")
-    tagged = (
-        df.repartitionByRange(n, *keys)
-        .sortWithinPartitions(*keys)
-        .withColumn("_pid", pid)
-        .withColumn("_pos", F.monotonically_increasing_id() - F.shiftleft(pid, 33))
-        .checkpoint(eager=True)
+    sub = group_cols + [split_col]
+    part = Window.partitionBy(*sub)
+    numbered = df.withColumn("_rn", F.row_number().over(part.orderBy(*order))).withColumn(
+        "_cnt", F.count(F.lit(1)).over(part)
     )
-    per_part = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = per_part.select(
-        "_pid", (F.sum("_n").over(Window.orderBy("_pid")) - F.col("_n")).alias("_off")
+    counts = numbered.select(*sub, "_cnt").dropDuplicates(sub)
+    w = Window.partitionBy(*group_cols).orderBy(F.col(split_col).asc_nulls_last()).rowsBetween(
+        Window.unboundedPreceding, -1
     )
-    glob = tagged.join(F.broadcast(offsets), "_pid").withColumn("_g", F.col("_off") + F.col("_pos"))
-    starts = glob.groupBy(*group_cols).agg(F.min("_g").alias("_start"))
-    starts = starts.select(*[F.col(c).alias("_s_" + c) for c in group_cols], "_start")
-    cond = [F.col(c).eqNullSafe(F.col("_s_" + c)) for c in group_cols]
-    joined = glob.join(starts, cond, "inner")
-    return joined.select(
-        *df.columns,
-        (F.col("_g") - F.col("_start") + 1).alias(out),
+    offsets = counts.select(*[F.col(c).alias("_o_" + c) for c in sub],
+                            F.coalesce(F.sum("_cnt").over(w), F.lit(0)).alias("_off"))
+    cond = [F.col(c).eqNullSafe(F.col("_o_" + c)) for c in sub]
+    return numbered.join(offsets, cond, "inner").select(
+        *df.columns, (F.col("_off") + F.col("_rn")).alias(out)
     )

@@ -51,8 +51,23 @@ def business_calendar(*feeds: DataFrame) -> DataFrame:
 
 
 def calendar_of(*feeds: DataFrame) -> DataFrame:
-    """Calendar with all helper columns, for joins (small: one row per business day)."""
-    return F.broadcast(calendar_days(feed_window(*feeds)))
+    """Calendar with all helper columns, for joins (small: one row per business day).
+
+    The window's two bounds are fetched once (a one-row aggregate) and the
+    calendar is then generated from literals, so plans that use it many times
+    do not rescan the feeds for it.
+    """
+    bounds = feed_window(*feeds).first()
+    spark = feeds[0].sparkSession
+    return calendar_between(spark, bounds["lo"], bounds["hi"])
+
+
+def calendar_between(spark, lo, hi) -> DataFrame:
+    """Calendar of the business days from ``lo`` to ``hi`` (dates, or None for an empty window)."""
+    window = spark.range(1).select(
+        F.lit(lo).cast("date").alias("lo"), F.lit(hi).cast("date").alias("hi")
+    )
+    return F.broadcast(calendar_days(window))
 
 
 def prior_business_day(d: Column) -> Column:

@@ -93,14 +93,12 @@ def size_breaks(
 def register_breaks(sized: DataFrame) -> DataFrame:
     """Give each break its daily id ``BRK<yyyymmdd><seq>`` in (pool, security, type) order and status OPEN."""
     order = [
-        F.col("pool_id").asc_nulls_last(),
         F.col("security_id").asc_nulls_last(),
         F.col("break_type").asc_nulls_last(),
         F.col("internal_qty").asc_nulls_last(),
         F.col("custodian_qty").asc_nulls_last(),
-        F.col("mv_impact_cad").asc_nulls_last(),
     ]
-    numbered = number_within_groups(sized, ["run_date"], order, out="_seq")
+    numbered = number_within_groups(sized, ["run_date"], "pool_id", order, out="_seq")
     break_id = F.concat(F.lit("BRK"), F.date_format("run_date", "yyyyMMdd"), F.format_string("%04d", F.col("_seq")))
     return numbered.select(
         break_id.alias("break_id"),

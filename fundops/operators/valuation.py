@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from fundops import settings
-from fundops.functions.numbering import number_within_groups
 from fundops.functions.numeric import round_half_away, sql_round, strict_sum
 from fundops.operators.pricing import attach_rate
 
@@ -167,12 +167,10 @@ def client_concentration(holdings: DataFrame) -> DataFrame:
     """Clients ranked within each pool by holding value on the latest holding day."""
     d = holdings.agg(F.max("holding_date")).scalar()
     h = holdings.where(F.col("holding_date") == d).select("pool_id", "client_id", "holding_value_cad")
-    ranked = number_within_groups(
-        h, ["pool_id"],
-        [F.col("holding_value_cad").desc_nulls_last(), F.col("client_id").asc_nulls_last()],
-        out="rank_in_pool",
+    w = Window.partitionBy("pool_id").orderBy(
+        F.col("holding_value_cad").desc_nulls_last(), F.col("client_id").asc_nulls_last()
     )
-    return ranked.select("pool_id", "client_id", "holding_value_cad", F.col("rank_in_pool").cast("int"))
+    return h.select("pool_id", "client_id", "holding_value_cad", F.row_number().over(w).cast("int").alias("rank_in_pool"))
 
 
 def nav_tieout(nav: DataFrame, holdings: DataFrame) -> DataFrame:

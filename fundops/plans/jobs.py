@@ -616,3 +616,31 @@ def break_alert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     from fundops.streaming import jobs as streaming
 
     return streaming.break_alert_stream_into(spark, data_dir, _stream_store(spark, data_dir, "alert_stream"))
+
+
+def daily_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The status records a daily close would store, computed without writing.
+
+    Only rows of accepted days count, as in the close; one row per accepted business day.
+    """
+    from fundops import settings
+    from fundops.operators import quality, reports
+    from fundops.sources import landing
+
+    t = load(spark, data_dir)
+    accepted = landing.delivery_days(t.feed_delivery).where("accepted").select("feed_date")
+    kept = t.with_tables(**{
+        n: t.get(n).join(F.broadcast(accepted), "feed_date", "left_semi") for n in settings.FEED_TABLES
+    })
+    b = Book(kept, days=accepted.select(F.col("feed_date").alias("cal_date")))
+    days = b.run_days.select(F.col("cal_date").alias("date"))
+    return reports.run_status(days, quality.dq_scorecard(b.dq), b.nav, b.breaks)
+
+
+def run_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _reports().run_totals(daily_status(spark, data_dir))
+
+
+def escalations(spark: SparkSession, data_dir: str) -> DataFrame:
+    b = book(spark, data_dir)
+    return _reports().escalations(b.calendar, daily_status(spark, data_dir), b.dq)
