@@ -1,5 +1,2 @@
--- Mean of the positive prices per feed day and security.
-SELECT feed_date, security_id, avg(price) AS avg_price, count(*) AS price_rows
-FROM fact_price
-WHERE security_id IS NOT NULL AND NOT isnan(price) AND price > 0
-GROUP BY feed_date, security_id
+-- uses: dp
+SELECT * FROM dp

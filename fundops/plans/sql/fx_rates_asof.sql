@@ -1,32 +1,2 @@
--- Rate into CAD per business day and currency; USD carried over gaps, CAD 1.0 by default.
-WITH w AS (
-    SELECT min(feed_date) AS lo, max(feed_date) AS hi FROM (
-        SELECT feed_date FROM fact_price UNION ALL SELECT feed_date FROM fact_fx
-        UNION ALL SELECT feed_date FROM fact_position_internal UNION ALL SELECT feed_date FROM fact_position_custodian
-        UNION ALL SELECT feed_date FROM fact_trade UNION ALL SELECT feed_date FROM fact_cash)
-), days AS (
-    SELECT CAST(g AS DATE) AS rate_day
-    FROM w, generate_series(CAST(w.lo AS TIMESTAMP), CAST(w.hi AS TIMESTAMP), INTERVAL 1 DAY) AS t(g)
-    WHERE isodow(g) <= 5
-), q AS (
-    SELECT feed_date, from_ccy, arg_max(rate, id) AS rate
-    FROM fact_fx
-    WHERE to_ccy = 'CAD' AND rate IS NOT NULL AND NOT isnan(rate) AND from_ccy IS NOT NULL
-    GROUP BY feed_date, from_ccy
-), ccy AS (
-    SELECT DISTINCT from_ccy AS currency FROM fact_fx WHERE from_ccy IS NOT NULL
-    UNION SELECT 'CAD'
-), g AS (
-    SELECT days.rate_day, ccy.currency, q.rate AS own,
-        (SELECT arg_max(q2.rate, q2.feed_date) FROM q AS q2
-         WHERE q2.from_ccy = ccy.currency AND q2.feed_date < days.rate_day) AS carried
-    FROM days CROSS JOIN ccy
-    LEFT JOIN q ON q.feed_date = days.rate_day AND q.from_ccy = ccy.currency
-)
-SELECT rate_day, currency,
-    CASE WHEN own IS NOT NULL THEN own WHEN currency = 'CAD' THEN 1.0
-         WHEN currency = 'USD' THEN coalesce(carried, 1.35) END AS rate,
-    CASE WHEN own IS NOT NULL THEN 'feed' WHEN currency = 'CAD' THEN 'default'
-         WHEN currency = 'USD' AND carried IS NOT NULL THEN 'carried' WHEN currency = 'USD' THEN 'default' END AS origin
-FROM g
-WHERE own IS NOT NULL OR currency IN ('CAD', 'USD')
+-- uses: rates
+SELECT * FROM rates
