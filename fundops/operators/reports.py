@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from fundops import settings
-from fundops.functions.numeric import round_half_away
+from fundops.functions.numeric import exact_sum, round_half_away
 from fundops.operators.quality import score_band
 
 
@@ -32,7 +32,7 @@ def break_counts_by_day(breaks: DataFrame) -> DataFrame:
 
 def nav_totals_by_day(nav: DataFrame) -> DataFrame:
     return nav.groupBy("nav_date").agg(
-        F.sum("nav_cad").alias("nav_sum"), F.count(F.lit(1)).alias("nav_rows")
+        exact_sum(F.col("nav_cad")).alias("nav_sum"), F.count(F.lit(1)).alias("nav_rows")
     )
 
 
@@ -137,7 +137,7 @@ def row_alert_level(breaks: DataFrame, cash_recon: DataFrame, trades: DataFrame)
 
 
 def nav_trend(nav: DataFrame) -> DataFrame:
-    return nav.groupBy("nav_date").agg((F.sum("nav_cad") / 1_000_000).alias("total_nav_millions"))
+    return nav.groupBy("nav_date").agg((exact_sum(F.col("nav_cad")) / 1_000_000).alias("total_nav_millions"))
 
 
 def top_breaks_daily(breaks: DataFrame, k: int = 5) -> DataFrame:
@@ -153,7 +153,7 @@ def top_breaks_daily(breaks: DataFrame, k: int = 5) -> DataFrame:
 def period_metrics(nav: DataFrame, scorecard: DataFrame, breaks: DataFrame) -> DataFrame:
     """Per day with NAV rows: score, total NAV (2 dp), breaks and HIGH breaks."""
     n = nav.groupBy(F.col("nav_date").alias("metric_date")).agg(
-        round_half_away(F.sum("nav_cad"), 2).alias("total_nav_cad")
+        round_half_away(exact_sum(F.col("nav_cad")), 2).alias("total_nav_cad")
     )
     j = n.join(scorecard.select(F.col("run_date").alias("metric_date"), F.col("overall_score").alias("dq_score")),
                "metric_date", "left").join(
@@ -217,7 +217,7 @@ def nav_by_pool(nav: DataFrame, pools: DataFrame, as_of=None) -> DataFrame:
 def client_totals(holdings: DataFrame, clients: DataFrame, as_of=None) -> DataFrame:
     d = F.lit(as_of).cast("date") if as_of is not None else latest_date(holdings, "holding_date")
     h = holdings.where(F.col("holding_date") == d).join(clients.select("client_id", "client_name"), "client_id")
-    return h.groupBy("client_name").agg(F.sum("holding_value_cad").alias("total_value_cad"))
+    return h.groupBy("client_name").agg(exact_sum(F.col("holding_value_cad")).alias("total_value_cad"))
 
 
 def top_breaks_overall(breaks: DataFrame, security: DataFrame, triage: DataFrame, k: int = 8) -> DataFrame:
@@ -237,7 +237,7 @@ def kpi_snapshot(nav: DataFrame, scorecard: DataFrame, breaks: DataFrame) -> Dat
     """Headline cards at the latest NAV date; raises when there is no NAV."""
     d = latest_date(nav, "nav_date")
     n = nav.where(F.col("nav_date") == d).agg(
-        F.coalesce(F.sum("nav_cad"), F.lit(0.0)).alias("total_nav"), F.count(F.lit(1)).alias("n_pools")
+        F.coalesce(exact_sum(F.col("nav_cad")), F.lit(0.0)).alias("total_nav"), F.count(F.lit(1)).alias("n_pools")
     )
     s = scorecard.where(F.col("run_date") == d).select(F.col("overall_score").alias("dq_score"))
     b = breaks.where(F.col("run_date") == d).agg(
@@ -301,14 +301,14 @@ def bi_measures(calendar: DataFrame, pools: DataFrame, nav: DataFrame, dq: DataF
 
     days = calendar_array(calendar).scalar()
     grid = pools.select("pool_id", "asset_class", F.explode(days).alias("measure_date"))
-    n = nav.groupBy(F.col("nav_date").alias("measure_date"), "pool_id").agg(F.sum("nav_cad").alias("total_nav"))
+    n = nav.groupBy(F.col("nav_date").alias("measure_date"), "pool_id").agg(exact_sum(F.col("nav_cad")).alias("total_nav"))
     q = dq.groupBy(F.col("run_date").alias("measure_date")).agg(
         (F.avg("pass_rate") * 100).alias("dq_score"), F.sum("records_failed").cast("long").alias("failed_records")
     )
     b = breaks.groupBy(F.col("run_date").alias("measure_date"), "pool_id").agg(
         _count_where(F.col("status") == "OPEN").alias("open_breaks"),
         _count_where(F.col("severity") == "HIGH").alias("high_breaks"),
-        F.sum("mv_impact_cad").alias("mv_impact"),
+        exact_sum(F.col("mv_impact_cad")).alias("mv_impact"),
     )
     t = trades.where(F.col("status") == "PENDING").groupBy(F.col("feed_date").alias("measure_date"), "pool_id").agg(
         F.count(F.lit(1)).alias("pending_trades")

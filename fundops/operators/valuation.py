@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from fundops import settings
-from fundops.functions.numeric import round_half_away, sql_round, strict_sum
+from fundops.functions.numeric import exact_sum, round_half_away, sql_round, strict_sum
 from fundops.operators.pricing import attach_rate
 
 NAV_COLUMNS = ["nav_date", "pool_id", "gross_asset_value_cad", "liabilities_cad", "nav_cad",
@@ -106,7 +106,7 @@ def pool_nav(
             F.max("nav_date").alias("seed_date"), F.first("nav_cad").alias("seed_nav"))
         per_pool = per_pool.join(s, "pool_id", "left")
     navs = per_pool.select("pool_id", F.inline(fold))
-    units = allocation.groupBy("pool_id").agg(F.sum("units_held").alias("units"))
+    units = allocation.groupBy("pool_id").agg(exact_sum(F.col("units_held")).alias("units"))
     n = navs.join(units, "pool_id", "left").withColumn("units", F.coalesce(F.col("units"), F.lit(0.0)))
     unit_price = F.when(F.col("units") != 0, round_half_away(F.col("nav") / F.col("units"), 6)).otherwise(F.lit(0.0))
     return n.select(
@@ -176,7 +176,7 @@ def client_concentration(holdings: DataFrame) -> DataFrame:
 def nav_tieout(nav: DataFrame, holdings: DataFrame) -> DataFrame:
     """Controls: client holdings add up to NAV, and gross minus liabilities equals NAV."""
     tot = holdings.groupBy(F.col("holding_date").alias("nav_date"), "pool_id").agg(
-        F.sum("holding_value_cad").alias("holdings_total")
+        exact_sum(F.col("holding_value_cad")).alias("holdings_total")
     )
     j = nav.join(tot, ["nav_date", "pool_id"], "left")
     total = F.coalesce(F.col("holdings_total"), F.lit(0.0))
