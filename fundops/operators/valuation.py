@@ -100,7 +100,7 @@ def pool_nav(
         per_pool = per_pool.select("*", F.lit(None).cast("date").alias("seed_date"),
                                    F.lit(None).cast("double").alias("seed_nav"))
     else:
-        first = calendar_array(valued).select(F.col("days")[0].alias("d"))
+        first = calendar_array(valued).select(F.get(F.col("days"), 0).alias("d"))
         before = calendar.join(first, F.col("cal_date") == F.col("d")).select("prior_date")
         s = seed.where(F.col("nav_date") == before.scalar()).groupBy("pool_id").agg(
             F.max("nav_date").alias("seed_date"), F.first("nav_cad").alias("seed_nav"))
