@@ -20,12 +20,15 @@ from fundops.sources.tables import Tables
 
 
 class Book:
-    def __init__(self, tables: Tables, days: DataFrame | None = None, nav_seed: DataFrame | None = None):
+    def __init__(self, tables: Tables, days: DataFrame | None = None, nav_seed: DataFrame | None = None,
+                 calendar: DataFrame | None = None):
         """``days`` (a ``cal_date`` column) limits the days that are checked and valued, e.g. to the
         accepted days of a daily close; by default every business day of the feed window."""
         self.t = tables
         self._days = days
         self._nav_seed = nav_seed
+        if calendar is not None:
+            self.__dict__["calendar"] = calendar
 
     @property
     def spark(self):

@@ -448,7 +448,7 @@ def close_days(spark: SparkSession, tables, store: Store, days: DataFrame | None
 
     nav_schema = b.nav.schema
     seed = store.read_days("fact_nav", nav_schema, "nav_date").select(*NAV_COLUMNS).checkpoint(eager=True)
-    b = Book(landed, days=run_days, nav_seed=seed)
+    b = Book(landed, days=run_days, nav_seed=seed, calendar=b.calendar)
 
     def day_col(name: str) -> DataFrame:
         return run_days.select(F.col("cal_date").alias(name))

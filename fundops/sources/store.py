@@ -84,8 +84,11 @@ class Store:
 
     def write_days(self, table: str, df: DataFrame, day_col: str, load_id: str) -> None:
         """Write rows of ``df`` under ``load_id``, replacing only the days present in ``df``."""
+        # REBALANCE lets adaptive execution size the output: small days are merged into
+        # one file, a large day is split over several tasks
         (
             df.withColumn("_load_id", F.lit(load_id))
+            .hint("rebalance", day_col)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(day_col)
