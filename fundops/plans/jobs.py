@@ -217,14 +217,27 @@ def write_triage(store: Store, breaks: DataFrame, triage_rows: DataFrame, days:
     return store.read_days("recon_exception", updated.schema, "run_date")
 
 
+def rule_triage(b: Book, breaks: DataFrame) -> DataFrame:
+    """Rule triage of the given (e.g. stored) breaks over the book's inputs."""
+    from fundops.operators import triage
+
+    ctx = triage.break_context(breaks, b.t.fact_trade, b.t.fact_price, b.daily, b.t.fact_fx, b.t.dim_security)
+    return triage.triage_rules(ctx, breaks)
+
+
 def break_triage_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Triage every stored break by the rules and write the fields onto the stored breaks."""
     b = book(spark, data_dir)
     st = store_for(spark, data_dir)
     days = _run_days(b, "run_date")
     st.replace_days("recon_exception", b.breaks, "run_date", days=days)
     stored = st.read_days("recon_exception", b.breaks.schema, "run_date")
-    write_triage(st, stored, b.triage, days)
-    return b.triage.select(*TRIAGE_COLUMNS)
+    final = write_triage(st, stored, rule_triage(b, stored), days)
+    return final.select(
+        "break_id", "run_date", F.col("ai_root_cause").alias("root_cause"), F.col("ai_owner_team").alias("owner_team"),
+        F.col("ai_priority").alias("priority"), F.col("ai_resolution_note").alias("resolution_note"),
+        F.lit("rule").alias("mode"),
+    )
 
 
 def triage_model(spark: SparkSession, data_dir: str, classifier=None) -> DataFrame:
@@ -457,10 +470,13 @@ def close_days(spark: SparkSession, tables, store: Store, days: DataFrame | None
     breaks = b.breaks.join(F.broadcast(day_col("run_date")), "run_date", "left_semi")
     store.replace_days("recon_exception", breaks, "run_date", days=day_col("run_date"))
     store.replace_days("fact_nav", b.nav, "nav_date", days=day_col("nav_date"))
-    store.replace_days("fact_client_holding", b.holdings, "holding_date", days=day_col("holding_date"))
+    # later steps read what was stored instead of recomputing it
+    stored_nav = store.read_days("fact_nav", b.nav.schema, "nav_date")
+    holdings = valuation.client_holdings(b.t.client_allocation, stored_nav, b.run_days)
+    store.replace_days("fact_client_holding", holdings, "holding_date", days=day_col("holding_date"))
     stored_breaks = store.read_days("recon_exception", b.breaks.schema, "run_date").join(
         F.broadcast(day_col("run_date")), "run_date", "left_semi")
-    write_triage(store, stored_breaks, b.triage, day_col("run_date"))
+    write_triage(store, stored_breaks, rule_triage(b, stored_breaks), day_col("run_date"))
     # fresh reads: a DataFrame lists its files when created, and the writes above replaced some
     dq = store.read_days("dq_result", b.dq.schema, "run_date")
     nav = store.read_days("fact_nav", b.nav.schema, "nav_date")
