@@ -264,3 +264,26 @@ def break_aging(breaks: DataFrame, calendar: DataFrame) -> DataFrame:
     return breaks.join(days, cond, "left").select(
         "break_id", "run_date", "pool_id", "security_id", "break_type", "first_seen", "age_days"
     )
+
+
+def custodian_timing_lag(internal: DataFrame, custodian: DataFrame) -> DataFrame:
+    """Custodian rows reported a day behind, per day and pool, and how many of them the book explains.
+
+    A row lags when its position_date is before its feed_date. It is explained
+    when its quantity equals the book's quantity (highest id) for the same pool
+    and security on the previous business day, i.e. the custodian has not yet
+    booked the day's change.
+    """
+    from fundops.operators.calendar import prior_business_day
+
+    book = internal.where(F.col("pool_id").isNotNull() & F.col("security_id").isNotNull()).groupBy(
+        "feed_date", "pool_id", "security_id").agg(F.max_by("quantity", "id").alias("_book_qty")).select(
+        F.col("feed_date").alias("_bday"), F.col("pool_id").alias("_bpool"), F.col("security_id").alias("_bsec"),
+        "_book_qty")
+    lag = custodian.where(F.col("position_date") < F.col("feed_date")).withColumn(
+        "_prev", prior_business_day(F.col("feed_date")))
+    j = lag.join(book, (F.col("_bday") == F.col("_prev")) & (F.col("_bpool") == F.col("pool_id"))
+                 & (F.col("_bsec") == F.col("security_id")), "left")
+    explained = F.coalesce(F.abs(F.col("quantity") - F.col("_book_qty")) <= F.lit(settings.QTY_TOLERANCE), F.lit(False))
+    return j.groupBy("feed_date", "pool_id").agg(
+        F.count(F.lit(1)).alias("lagging_rows"), F.count_if(explained).alias("explained_rows"))

@@ -187,3 +187,26 @@ def nav_tieout(nav: DataFrame, holdings: DataFrame) -> DataFrame:
         F.coalesce(hold_ok, F.lit(False)).alias("holdings_ok"),
         F.coalesce(ident_ok, F.lit(False)).alias("identity_ok"),
     )
+
+
+def currency_exposure(internal: DataFrame, scrubbed: DataFrame, security: DataFrame, rates: DataFrame,
+                      unknown_currency: str = settings.UNKNOWN_SECURITY_CURRENCY) -> DataFrame:
+    """Per day, pool and trading currency: book value in CAD, holdings and holdings that cannot be valued.
+
+    Values use the same price and rate rules as the NAV (scrubbed price, else
+    own cost; the day's rate, 1.0 without one). A holding whose value is NULL
+    is counted as unvalued instead of being added.
+    """
+    sp = scrubbed.select(F.col("price_day").alias("feed_date"), "security_id", "scrubbed_price")
+    pos = internal.select("feed_date", "pool_id", "security_id", "quantity", "cost_basis_local").join(
+        sp, ["feed_date", "security_id"], "left")
+    pos = attach_rate(pos, security, rates, "feed_date")
+    ccy = security.select("security_id", F.col("currency").alias("_c"), F.lit(True).alias("_k"))
+    pos = pos.join(ccy, "security_id", "left").withColumn(
+        "currency", F.when(F.col("_k"), F.col("_c")).otherwise(F.lit(unknown_currency)))
+    term = F.col("quantity") * F.coalesce(F.col("scrubbed_price"), F.col("cost_basis_local")) * F.col("fx_rate")
+    return pos.groupBy("feed_date", "pool_id", "currency").agg(
+        round_half_away(F.coalesce(exact_sum(term), F.lit(0.0)), 2).alias("value_cad"),
+        F.count(F.lit(1)).alias("holdings"),
+        F.count_if(term.isNull()).alias("unvalued_holdings"),
+    )

@@ -660,3 +660,15 @@ def run_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def escalations(spark: SparkSession, data_dir: str) -> DataFrame:
     b = book(spark, data_dir)
     return _reports().escalations(b.calendar, daily_status(spark, data_dir), b.dq)
+
+
+def currency_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Book value in CAD per day, pool and trading currency."""
+    b = book(spark, data_dir)
+    return valuation.currency_exposure(b.t.fact_position_internal, b.scrubbed, b.t.dim_security, b.rates)
+
+
+def custodian_timing_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Custodian rows a day behind per day and pool, and how many the prior day's book explains."""
+    t = load(spark, data_dir)
+    return reconcile.custodian_timing_lag(t.fact_position_internal, t.fact_position_custodian)

@@ -65,3 +65,10 @@ class Tables:
 
 def load(spark: SparkSession, data_dir: str) -> Tables:
     return Tables(spark, data_dir)
+
+
+def register_views(tables: Tables, names=ALL_TABLES) -> None:
+    """Register the named tables as temporary views, for SQL such as
+    ``spark.sql("SELECT ... FROM fact_trade WHERE feed_date = :d", args={"d": day})``."""
+    for name in names:
+        tables.get(name).createOrReplaceTempView(name)
