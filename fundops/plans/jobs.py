@@ -196,13 +196,13 @@ def break_context(spark: SparkSession, data_dir: str) -> DataFrame:
 TRIAGE_COLUMNS = ["break_id", "run_date", "root_cause", "owner_team", "priority", "resolution_note", "mode"]
 
 
-def write_triage(store: Store, breaks: DataFrame, triage_rows: DataFrame, days: DataFrame) -> DataFrame:
-    """Write the triage fields onto the stored breaks by break_id (status unchanged)."""
+def triaged_breaks(breaks: DataFrame, triage_rows: DataFrame) -> DataFrame:
+    """The breaks with the four triage fields filled in by break_id (status unchanged)."""
     t = triage_rows.select(
         "break_id", F.col("root_cause").alias("_rc"), F.col("resolution_note").alias("_note"),
         F.col("owner_team").alias("_team"), F.col("priority").alias("_prio"),
     )
-    updated = breaks.join(t, "break_id", "left").select(
+    return breaks.join(t, "break_id", "left").select(
         "break_id", "run_date", "pool_id", "security_id", "break_type", "internal_qty", "custodian_qty",
         "qty_diff", "mv_impact_cad", "severity",
         F.coalesce("_rc", "ai_root_cause").alias("ai_root_cause"),
@@ -211,6 +211,11 @@ def write_triage(store: Store, breaks: DataFrame, triage_rows: DataFrame, days:
         F.coalesce("_prio", "ai_priority").alias("ai_priority"),
         "status",
     )
+
+
+def write_triage(store: Store, breaks: DataFrame, triage_rows: DataFrame, days: DataFrame) -> DataFrame:
+    """Write the triage fields onto the stored breaks by break_id (status unchanged)."""
+    updated = triaged_breaks(breaks, triage_rows)
     # stage the update as a checkpoint: the store's own rows are read while being replaced
     staged = updated.checkpoint(eager=True)
     store.replace_days("recon_exception", staged, "run_date", days=days)
@@ -466,17 +471,29 @@ def close_days(spark: SparkSession, tables, store: Store, days: DataFrame | None
     def day_col(name: str) -> DataFrame:
         return run_days.select(F.col("cal_date").alias(name))
 
-    store.replace_days("dq_result", b.dq, "run_date", days=day_col("run_date"))
+    from fundops.sources.store import new_load_id, run_concurrently
+
+    # checks, breaks and NAV are independent: written concurrently, then committed together
+    first = new_load_id()
     breaks = b.breaks.join(F.broadcast(day_col("run_date")), "run_date", "left_semi")
-    store.replace_days("recon_exception", breaks, "run_date", days=day_col("run_date"))
-    store.replace_days("fact_nav", b.nav, "nav_date", days=day_col("nav_date"))
-    # later steps read what was stored instead of recomputing it
+    run_concurrently(
+        lambda: store.write_days("dq_result", b.dq, "run_date", first),
+        lambda: store.write_days("recon_exception", breaks, "run_date", first),
+        lambda: store.write_days("fact_nav", b.nav, "nav_date", first),
+    )
+    store.publish_days(["dq_result", "recon_exception", "fact_nav"], run_days, "cal_date", first)
+    # holdings and triage read what was stored instead of recomputing it
     stored_nav = store.read_days("fact_nav", b.nav.schema, "nav_date")
     holdings = valuation.client_holdings(b.t.client_allocation, stored_nav, b.run_days)
-    store.replace_days("fact_client_holding", holdings, "holding_date", days=day_col("holding_date"))
     stored_breaks = store.read_days("recon_exception", b.breaks.schema, "run_date").join(
         F.broadcast(day_col("run_date")), "run_date", "left_semi")
-    write_triage(store, stored_breaks, rule_triage(b, stored_breaks), day_col("run_date"))
+    triaged = triaged_breaks(stored_breaks, rule_triage(b, stored_breaks)).checkpoint(eager=True)
+    second = new_load_id()
+    run_concurrently(
+        lambda: store.write_days("fact_client_holding", holdings, "holding_date", second),
+        lambda: store.write_days("recon_exception", triaged, "run_date", second),
+    )
+    store.publish_days(["fact_client_holding", "recon_exception"], run_days, "cal_date", second)
     # fresh reads: a DataFrame lists its files when created, and the writes above replaced some
     dq = store.read_days("dq_result", b.dq.schema, "run_date")
     nav = store.read_days("fact_nav", b.nav.schema, "nav_date")

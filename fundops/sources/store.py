@@ -159,6 +159,22 @@ def _with_load_id(schema: StructType) -> StructType:
     return StructType(list(schema.fields) + [StructField("_load_id", StringType())])
 
 
+def run_concurrently(*actions) -> list:
+    """Run independent Spark actions from separate threads so their jobs share the cluster.
+
+    Each action is a function without arguments; results come back in order and
+    the first failure is raised. Used for writes to different tables (never to
+    the same path), which are published afterwards in one manifest write.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    if len(actions) <= 1:
+        return [a() for a in actions]
+    with ThreadPoolExecutor(max_workers=len(actions)) as pool:
+        futures = [pool.submit(a) for a in actions]
+        return [f.result() for f in futures]
+
+
 def new_load_id() -> str:
     return uuid.uuid4().hex
 
