@@ -39,3 +39,15 @@ def number_within_groups(
     return numbered.join(offsets, cond, "inner").select(
         *df.columns, (F.col("_off") + F.col("_rn")).alias(out)
     )
+
+
+def descending_value_bucket(value: Column, per_decade: int = 20) -> Column:
+    """A split key for :func:`number_within_groups` when rows are ranked by ``value`` descending.
+
+    Ascending bucket order is descending value order: log-spaced buckets (``per_decade``
+    per power of ten) for values >= 0, then one bucket for negative values, then NULL.
+    Each group's ranking is thereby spread over many sub-groups.
+    """
+    return F.when(value >= 0, -F.floor(F.log10(value + F.lit(1.0)) * per_decade)).when(
+        value < 0, F.lit(1_000_000)
+    ).cast("long")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from fundops import settings
+from fundops.functions.numbering import descending_value_bucket, number_within_groups
 from fundops.functions.numeric import exact_sum, round_half_away
 from fundops.operators.quality import score_band
 
@@ -87,10 +88,14 @@ def run_totals(status: DataFrame) -> DataFrame:
 
 def exception_report(breaks: DataFrame, triage: DataFrame) -> DataFrame:
     j = breaks.join(triage.select("break_id", "root_cause", "owner_team", "priority"), "break_id", "left")
-    w = Window.partitionBy("run_date").orderBy(F.col("mv_impact_cad").desc_nulls_last(), F.col("break_id"))
-    return j.select(
+    # rank within impact buckets, then offset, so a day's breaks are not sorted in one task
+    j = j.withColumn("_bucket", descending_value_bucket(F.col("mv_impact_cad")))
+    ranked = number_within_groups(
+        j, ["run_date"], "_bucket", [F.col("mv_impact_cad").desc_nulls_last(), F.col("break_id")], out="rank_in_day"
+    )
+    return ranked.select(
         "run_date", "break_id", "pool_id", "security_id", "break_type", "qty_diff", "mv_impact_cad", "severity",
-        "root_cause", "owner_team", "priority", "status", F.row_number().over(w).cast("int").alias("rank_in_day"),
+        "root_cause", "owner_team", "priority", "status", F.col("rank_in_day").cast("int"),
     )
 
 

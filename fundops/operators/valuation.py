@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from fundops import settings
+from fundops.functions.numbering import descending_value_bucket, number_within_groups
 from fundops.functions.numeric import exact_sum, round_half_away, sql_round, strict_sum
 from fundops.operators.pricing import attach_rate
 
@@ -167,10 +168,14 @@ def client_concentration(holdings: DataFrame) -> DataFrame:
     """Clients ranked within each pool by holding value on the latest holding day."""
     d = holdings.agg(F.max("holding_date")).scalar()
     h = holdings.where(F.col("holding_date") == d).select("pool_id", "client_id", "holding_value_cad")
-    w = Window.partitionBy("pool_id").orderBy(
-        F.col("holding_value_cad").desc_nulls_last(), F.col("client_id").asc_nulls_last()
+    # a pool may hold a large share of all clients: rank within value buckets, then offset
+    h = h.withColumn("_bucket", descending_value_bucket(F.col("holding_value_cad")))
+    ranked = number_within_groups(
+        h, ["pool_id"], "_bucket",
+        [F.col("holding_value_cad").desc_nulls_last(), F.col("client_id").asc_nulls_last()],
+        out="rank_in_pool",
     )
-    return h.select("pool_id", "client_id", "holding_value_cad", F.row_number().over(w).cast("int").alias("rank_in_pool"))
+    return ranked.select("pool_id", "client_id", "holding_value_cad", F.col("rank_in_pool").cast("int"))
 
 
 def nav_tieout(nav: DataFrame, holdings: DataFrame) -> DataFrame:
