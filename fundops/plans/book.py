@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from fundops import settings
 from fundops.operators import calendar as cal
 from fundops.operators import pricing, quality, reconcile, triage, valuation
+from fundops.sources.store import ensure_checkpoint_dir
 from fundops.sources.tables import Tables
 
 
@@ -54,7 +55,11 @@ class Book:
 
     @cached_property
     def rates(self) -> DataFrame:
-        return pricing.fx_rates_asof(self.t.fact_fx, self.calendar)
+        """FX rates per business day and currency, materialised once: the table has days x currencies
+        rows whatever the data volume, and many plans join it, so it is checkpointed (into
+        spark.checkpoint.dir) instead of being rederived in each of them."""
+        ensure_checkpoint_dir(self.spark)
+        return F.broadcast(pricing.fx_rates_asof(self.t.fact_fx, self.calendar).checkpoint(eager=True))
 
     @cached_property
     def scrubbed(self) -> DataFrame:
