@@ -33,3 +33,15 @@ def test_add_business_days_from_every_weekday(spark):
         D(2026, 3, 7): D(2026, 3, 10), D(2026, 3, 8): D(2026, 3, 10),  # weekend counts from Monday
     }
     assert got == expected
+
+
+def test_subtract_business_days(spark):
+    start = D(2026, 3, 2)  # a Monday
+    days = [start + dt.timedelta(days=i) for i in range(7)]
+    df = spark.createDataFrame([(d,) for d in days], "d date").select(
+        "d", add_business_days(F.col("d"), -1).alias("b1"), add_business_days(F.col("d"), -3).alias("b3"))
+    got = {r.d: (r.b1, r.b3) for r in df.collect()}
+    assert got[D(2026, 3, 2)] == (D(2026, 2, 27), D(2026, 2, 25))  # Monday back to Friday, then Wednesday
+    assert got[D(2026, 3, 4)] == (D(2026, 3, 3), D(2026, 2, 27))
+    assert got[D(2026, 3, 7)] == (D(2026, 3, 6), D(2026, 3, 4))  # Saturday counts from Friday
+    assert got[D(2026, 3, 8)] == (D(2026, 3, 6), D(2026, 3, 4))
