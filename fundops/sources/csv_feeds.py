@@ -28,7 +28,7 @@ def list_deliveries(spark: SparkSession, root: str) -> DataFrame:
     day = F.regexp_extract("path", DAY_PATTERN, 1)
     name = F.regexp_extract("path", r"/([^/]+?)(\.[^./]*)?$", 1)
     return files.where(day != "").select(
-        F.monotonically_increasing_id().alias("delivery_id"),
+        F.xxhash64("path").alias("delivery_id"),
         F.to_date(day, "yyyyMMdd").alias("feed_date"),
         name.alias("feed_name"),
         F.col("path").alias("file_path"),
