@@ -9,7 +9,7 @@ from pyspark.sql.window import Window
 from fundops import settings
 from fundops.functions.dates import add_business_days
 from fundops.functions.numbering import number_within_groups
-from fundops.functions.numeric import round_half_away, severity, strict_sum
+from fundops.functions.numeric import exact_sum, round_half_away, severity, strict_sum
 from fundops.operators.calendar import prior_business_day
 from fundops.operators.pricing import attach_rate
 
@@ -122,18 +122,19 @@ def position_breaks(
     return register_breaks(sized)
 
 
-def settled_trade_cash(trades: DataFrame, security: DataFrame, rates: DataFrame) -> DataFrame:
+def settled_trade_cash(trades: DataFrame, security: DataFrame, rates: DataFrame,
+                       null_terms_as_zero: bool = False) -> DataFrame:
     """Per feed_date and pool: signed CAD value of SETTLED trades (SELL positive, any other side negative).
 
-    NULL when any term is NULL; ``n_trades`` lets callers tell 'no trades' from NULL.
+    NULL when any term is NULL (unless ``null_terms_as_zero``); ``n_trades`` lets
+    callers tell 'no trades' from NULL.
     """
     t = trades.where(F.col("status") == "SETTLED")
     t = attach_rate(t, security, rates, "feed_date")
     notional = F.col("quantity") * F.col("price") * F.col("fx_rate")
     term = F.when(F.col("side") == "SELL", notional).otherwise(-notional)
-    return t.groupBy("feed_date", "pool_id").agg(
-        strict_sum(term).alias("settled"), F.count(F.lit(1)).alias("n_trades")
-    )
+    total = F.coalesce(exact_sum(term), F.lit(0.0)) if null_terms_as_zero else strict_sum(term)
+    return t.groupBy("feed_date", "pool_id").agg(total.alias("settled"), F.count(F.lit(1)).alias("n_trades"))
 
 
 def cash_reconciliation(cash: DataFrame, trades: DataFrame, security: DataFrame, rates: DataFrame) -> DataFrame:
