@@ -473,27 +473,22 @@ def close_days(spark: SparkSession, tables, store: Store, days: DataFrame | None
 
     from fundops.sources.store import new_load_id, run_concurrently
 
+    # the day's breaks are fixed once (numbered, lineage cut) and triaged before they are stored,
+    # so recon_exception is written once with its triage fields
+    breaks = b.breaks.join(F.broadcast(day_col("run_date")), "run_date", "left_semi").checkpoint(eager=True)
+    triaged = triaged_breaks(breaks, rule_triage(b, breaks))
     # checks, breaks and NAV are independent: written concurrently, then committed together
     first = new_load_id()
-    breaks = b.breaks.join(F.broadcast(day_col("run_date")), "run_date", "left_semi")
     run_concurrently(
         lambda: store.write_days("dq_result", b.dq, "run_date", first),
-        lambda: store.write_days("recon_exception", breaks, "run_date", first),
+        lambda: store.write_days("recon_exception", triaged, "run_date", first),
         lambda: store.write_days("fact_nav", b.nav, "nav_date", first),
     )
     store.publish_days(["dq_result", "recon_exception", "fact_nav"], run_days, "cal_date", first)
-    # holdings and triage read what was stored instead of recomputing it
+    # holdings read the stored NAV instead of recomputing it
     stored_nav = store.read_days("fact_nav", b.nav.schema, "nav_date")
     holdings = valuation.client_holdings(b.t.client_allocation, stored_nav, b.run_days)
-    stored_breaks = store.read_days("recon_exception", b.breaks.schema, "run_date").join(
-        F.broadcast(day_col("run_date")), "run_date", "left_semi")
-    triaged = triaged_breaks(stored_breaks, rule_triage(b, stored_breaks)).checkpoint(eager=True)
-    second = new_load_id()
-    run_concurrently(
-        lambda: store.write_days("fact_client_holding", holdings, "holding_date", second),
-        lambda: store.write_days("recon_exception", triaged, "run_date", second),
-    )
-    store.publish_days(["fact_client_holding", "recon_exception"], run_days, "cal_date", second)
+    store.replace_days("fact_client_holding", holdings, "holding_date", days=day_col("holding_date"))
     # fresh reads: a DataFrame lists its files when created, and the writes above replaced some
     dq = store.read_days("dq_result", b.dq.schema, "run_date")
     nav = store.read_days("fact_nav", b.nav.schema, "nav_date")
