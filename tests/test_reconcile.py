@@ -86,3 +86,25 @@ def test_cash_controls(spark):
     assert out[D(2026, 3, 3)].status == "OK"
     assert out[D(2026, 3, 4)].status == "BREAK" and out[D(2026, 3, 4)].continuity_diff == 52.0
     assert out[D(2026, 3, 5)].status == "BREAK"
+
+
+def test_bucketed_ranking_equals_plain_window(spark):
+    import random
+
+    from pyspark.sql.window import Window
+
+    from fundops.functions.numbering import descending_value_bucket
+
+    rng = random.Random(7)
+    rows = []
+    for i in range(600):
+        v = rng.choice([None, -5.0, 0.0, 0.5, 12.0, 12.0, rng.uniform(-100, 1e7)])
+        rows.append((rng.choice(["P1", "P2", None]), f"C{i:04d}", v))
+    df = spark.createDataFrame(rows, "pool_id string, client_id string, value double")
+    order = [F.col("value").desc_nulls_last(), F.col("client_id")]
+    split = df.withColumn("_b", descending_value_bucket(F.col("value")))
+    got = number_within_groups(split, ["pool_id"], "_b", order, out="rank")
+    plain = df.withColumn("rank", F.row_number().over(Window.partitionBy("pool_id").orderBy(*order)))
+    a = sorted((r.pool_id or "", r.client_id, r.rank) for r in got.collect())
+    b = sorted((r.pool_id or "", r.client_id, r.rank) for r in plain.collect())
+    assert a == b
