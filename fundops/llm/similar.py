@@ -341,6 +341,9 @@ def similar_components(docs: DataFrame, percent: int = 80, width: int = 5, group
 
     late = connected_components(_late_links(sets.join(member, "set_id"), percent, group_docs))
     classes = member.join(late.select(F.col("node").alias("component"), F.col("component").alias("root")), "component", "left").select("set_id", F.coalesce("root", "component").alias("class"))
-    placed = slim.join(classes, "set_id", "left").withColumn("class", F.coalesce("class", "set_id"))
-    smallest = placed.where("n_shingles > 0").groupBy("class").agg(F.min("doc_id").alias("smallest"))
-    return placed.join(smallest, "class", "left").select("doc_id", "text_key", "n_shingles", "set_id", F.when(F.col("n_shingles") > 0, F.col("smallest")).otherwise(F.col("doc_id")).alias("component_id"))
+    # equal sets first, so that a large component costs one row for each distinct set
+    alone = slim.where("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("smallest"))
+    linked = classes.join(alone, "set_id")
+    together = linked.join(linked.groupBy("class").agg(F.min("smallest").alias("low")), "class").select("set_id", "low")
+    placed = alone.join(together, "set_id", "left").select("set_id", F.coalesce("low", "smallest").alias("smallest"))
+    return slim.join(placed, "set_id", "left").select("doc_id", "text_key", "n_shingles", "set_id", F.when(F.col("n_shingles") > 0, F.col("smallest")).otherwise(F.col("doc_id")).alias("component_id"))
