@@ -10,11 +10,15 @@ from pyspark.sql import functions as F
 from fundops.llm.bpe import BytePairEncoder
 from fundops.llm.language import LanguageDetector
 from fundops.llm.mixture import mix_sources
+from fundops.llm.multi_index import approximate_top
+from fundops.llm.ngrams import score_texts
+from fundops.llm.pivots import exact_top
 from fundops.llm.quality import QualityModel
 from fundops.llm.rows import fold
 from fundops.llm.secrets import find_secrets, listed
 from fundops.llm.shards import deal_into_shards
 from fundops.llm.similar import similar_components
+from fundops.llm.vectors import usable
 
 #: The vocabulary for encoding: a file in the folder that TOKENIZER_DIR names.
 VOCABULARY = "word_bpe_49k.json"
@@ -90,3 +94,23 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     known = F.filter("secrets", lambda x: x["kind"] != "random")
     count = lambda kind: F.size(F.filter("secrets", lambda x: x["kind"] == kind)).cast("long").alias(f"n_{kind}")
     return found.select("doc_id", count("assign"), count("access"), count("hex"), F.sha2(listed(known), 256).alias("base_sha256"), listed(F.col("secrets")).alias("spans"))
+
+
+def exact_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five largest inner products of every 50th vector, in 256ths rounded down."""
+    steps = F.transform(F.col("embedding").cast("array<double>"), lambda x: F.floor(x * 256))
+    finite = ~F.exists(F.col("embedding"), lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
+    rows = usable(table(spark, data_dir, "embeddings").where(finite), "vec_id", steps)
+    return exact_top(rows, F.col("vec_id") % 50 == 0, k=5).withColumn("score", F.col("score").cast("long"))
+
+
+def approximate_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """About the twenty largest inner products of every 20th vector."""
+    rows = usable(table(spark, data_dir, "embeddings"), "vec_id", F.col("embedding"), zero=False)
+    return approximate_top(rows, F.col("vec_id") % 20 == 0, k=20)
+
+
+def document_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability under a model of the other nine tenths' n-grams, and under single words."""
+    docs = table(spark, data_dir, "documents").select("doc_id", "text", (fold("doc_id", 10) != 0).alias("learn"))
+    return score_texts(docs).withColumn("held_out", ~F.col("learn")).select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")

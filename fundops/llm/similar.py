@@ -295,7 +295,8 @@ def similar_components(docs: DataFrame, percent: int = 80, width: int = 5, group
 
     ``docs`` needs ``doc_id`` (integer) and ``text``; other columns are ignored. Returns a
     row per input row: ``doc_id``, ``text_key`` (xxhash64 of the text), ``n_shingles``,
-    ``set_id`` and ``component_id``, the smallest ``doc_id`` reachable by links.
+    ``component`` (a number of the component's own, missing for an empty set) and
+    ``component_id``, the smallest ``doc_id`` reachable by links.
 
     ``group_docs`` bounds the groups that are compared in memory; it does not change the result.
 
@@ -344,6 +345,24 @@ def similar_components(docs: DataFrame, percent: int = 80, width: int = 5, group
     # equal sets first, so that a large component costs one row for each distinct set
     alone = slim.where("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("smallest"))
     linked = classes.join(alone, "set_id")
-    together = linked.join(linked.groupBy("class").agg(F.min("smallest").alias("low")), "class").select("set_id", "low")
-    placed = alone.join(together, "set_id", "left").select("set_id", F.coalesce("low", "smallest").alias("smallest"))
-    return slim.join(placed, "set_id", "left").select("doc_id", "text_key", "n_shingles", "set_id", F.when(F.col("n_shingles") > 0, F.col("smallest")).otherwise(F.col("doc_id")).alias("component_id"))
+    together = linked.join(linked.groupBy("class").agg(F.min("smallest").alias("low")), "class").select("set_id", "class", "low")
+    placed = alone.join(together, "set_id", "left").select("set_id", F.coalesce("class", "set_id").alias("component"), F.coalesce("low", "smallest").alias("smallest"))
+    return slim.join(placed, "set_id", "left").select("doc_id", "text_key", "n_shingles", "component", F.when(F.col("n_shingles") > 0, F.col("smallest")).otherwise(F.col("doc_id")).alias("component_id"))
+
+
+def one_of_each(docs: DataFrame, percent: int = 80, width: int = 5) -> DataFrame:
+    """``docs`` with one row of each component: that of the smallest ``doc_id``, then of the smallest text hash.
+
+    Rows without words are linked with nothing and all stay. A missing ``doc_id`` comes
+    last. Of rows that repeat both id and text one stays.
+    """
+    found = similar_components(docs, percent, width).where("n_shingles > 0").select("doc_id", "text_key", "component").checkpoint()
+    first = found.groupBy("component").agg(F.min(F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", "text_key")).alias("first"))
+    rows = found.groupBy("component", "doc_id", "text_key").count().join(first, "component")
+    stays = F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("text_key") == F.col("first.text_key"))
+    name = lambda rows: rows.select(F.col("doc_id").alias("gone_id"), F.col("text_key").alias("gone_key"))
+    keyed = docs.select(F.struct("*").alias("row"), F.col("doc_id").cast("long").alias("id"), F.xxhash64("text").alias("key"))
+    same = F.col("id").eqNullSafe(F.col("gone_id")) & (F.col("key") == F.col("gone_key"))
+    single = keyed.join(name(rows.where(~stays | (F.col("count") > 1))), same, "left_anti")
+    repeated = keyed.join(name(rows.where(stays & (F.col("count") > 1))), same, "left_semi").dropDuplicates(["id", "key"])
+    return single.union(repeated).select("row.*")
