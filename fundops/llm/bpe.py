@@ -31,7 +31,9 @@ _NEVER = 1 << 60
 #: White space as Unicode defines it.
 _SPACE = r"\t-\r\x20\x85\xa0  -     　"
 #: Words and token pairs that a task remembers.
-_REMEMBERED = 400_000
+_REMEMBERED = 150_000
+#: Texts whose ids a task hands over at once.
+_HANDED = 500
 
 
 def _byte_letters() -> list[str]:
@@ -203,6 +205,7 @@ class BytePairEncoder:
         def run(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
             codec = BytePairCodec(spec.value)
             for texts in batches:
-                yield pd.Series([np.frombuffer(codec.encode(text), dtype="<i4") for text in texts])
+                for i in range(0, len(texts), _HANDED):
+                    yield pd.Series([np.frombuffer(codec.encode(text), dtype="<i4") for text in texts.iloc[i : i + _HANDED]])
 
         return run(text)
