@@ -6,10 +6,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def is_weekday(d: Column) -> Column:
-    return F.weekday(d) < 5
-
-
 def add_business_days(d: Column, n: int) -> Column:
     """Date plus ``n`` Monday-Friday days (``n`` < 0 steps back). A weekend start counts from the
     next Monday going forward and from the previous Friday going back.

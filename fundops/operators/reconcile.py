@@ -179,11 +179,6 @@ def cash_reconciliation(cash: DataFrame, trades: DataFrame, security: DataFrame,
     )
 
 
-def latest_of(df: DataFrame, date_col: str = "feed_date") -> DataFrame:
-    """Rows of the table's latest date (the maximum is a scalar subquery, pushed to the scan as a filter)."""
-    return df.where(F.col(date_col) == df.agg(F.max(date_col)).scalar())
-
-
 def position_breaks_latest(internal: DataFrame, custodian: DataFrame, tol: float = settings.QTY_TOLERANCE) -> DataFrame:
     """Breaks of the latest book day, quantities as stored, plain-equality match (NULL matches nothing)."""
     d = internal.agg(F.max("feed_date")).scalar()

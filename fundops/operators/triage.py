@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import sys
-from typing import Callable
+from collections.abc import Callable, Iterable, Iterator
+from itertools import chain
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -17,13 +18,13 @@ from fundops.operators.calendar import prior_business_day
 
 # One fixed note per root cause.
 RESOLUTION_NOTES = {
-    "DATA_ENTRY_ERROR": "Custodian reports a holding the book lacks: check for a missed booking and correct the book.",
-    "UNSETTLED_TRADE": "A recent trade is still pending: confirm settlement with the counterparty and re-check.",
-    "FX_MISMATCH": "No FX rate was delivered for the security's currency: source the rate and revalue.",
-    "PRICING_ERROR": "The day's price is missing, stale or out of range: confirm the price with the vendor.",
-    "TIMING_DIFFERENCE": "Likely a booking-time difference: confirm with the custodian and watch the next day.",
-    "CORPORATE_ACTION": "Check for a corporate action (split, merger or distribution) on the security.",
-    "UNKNOWN": "No rule matched: investigate the position with fund accounting.",
+    "DATA_ENTRY_ERROR": "Only the custodian shows this position. Data management compares the trade tickets with the book and enters what is absent.",
+    "UNSETTLED_TRADE": "Open trades explain the difference. Trade settlement chases them; the break should close on settlement day.",
+    "FX_MISMATCH": "The impact could not be converted for lack of a rate. Load the currency's rate, then size the break again.",
+    "PRICING_ERROR": "The price behind this impact is flagged. Pricing checks it first, as the break may be smaller than it looks.",
+    "TIMING_DIFFERENCE": "Both sides hold the security in different amounts. Compare with tomorrow's custodian file before changing anything.",
+    "CORPORATE_ACTION": "The quantities differ by a ratio that an event would give. Custody looks up the event's terms and effective date.",
+    "UNKNOWN": "None of the signals applies. Fund accounting traces the position back to the last day on which both sides agreed.",
 }
 
 CONTEXT_COLUMNS = [
@@ -159,59 +160,49 @@ ANSWER_SCHEMA = StructType([
     StructField("resolution_note", StringType()),
 ])
 
-Classifier = Callable[[pd.DataFrame], pd.DataFrame]
+#: Takes the contexts and severities of one day's breaks in batches of
+#: bounded size, and yields answers with the columns of ANSWER_SCHEMA.
+Classifier = Callable[[Iterator[pd.DataFrame]], Iterable[pd.DataFrame]]
 
 
-def triage_model(
-    context: DataFrame,
-    breaks: DataFrame,
-    classifier: Classifier,
-    batch_rows: int = 500,
-) -> DataFrame:
+def triage_model(context: DataFrame, breaks: DataFrame, classifier: Classifier) -> DataFrame:
     """Classify breaks with ``classifier``; keep valid answers, fall back to the rules per break.
 
-    The classifier takes a pandas DataFrame of contexts (one run_date per call)
-    and returns answers with ANSWER_SCHEMA columns. Calls run inside
-    ``mapInPandas`` on bounded slices of a day's breaks, so no day is sent
-    whole to one task; a slice whose call raises marks its day as failed, and
-    all answers of a failed day are discarded. Answers are validated against
-    the code lists and must name a break of the same day.
+    The classifier is called once for each run_date. If a call fails, all answers of its
+    day are discarded. Answers are stored before they are used, so that each break is
+    classified once; they are validated against the code lists and must name a break of
+    the same day.
     """
     ctx = context.withColumn("recent_trade_ids", F.array_join("recent_trade_ids", ","))
-    ctx = ctx.repartitionByRange("run_date", "break_id").sortWithinPartitions("run_date", "break_id")
+    ctx = ctx.join(breaks.select("break_id", "severity"), "break_id", "left")
     out_schema = StructType(
         [StructField("run_date", ctx.schema["run_date"].dataType), StructField("call_failed", BooleanType())]
         + list(ANSWER_SCHEMA.fields)
     )
-
-    def call(batches):
-        for pdf in batches:
-            for day, day_rows in pdf.groupby("run_date", sort=True):
-                for start in range(0, len(day_rows), batch_rows):
-                    part = day_rows.iloc[start:start + batch_rows]
-                    try:
-                        ans = classifier(part.reset_index(drop=True))
-                        ans = pd.DataFrame(ans, columns=[f.name for f in ANSWER_SCHEMA.fields])
-                        ans = ans[ans["break_id"].isin(set(part["break_id"]))]
-                        ans.insert(0, "call_failed", False)
-                        ans.insert(0, "run_date", day)
-                        yield ans
-                    except Exception:
-                        yield pd.DataFrame({"run_date": [day], "call_failed": [True], "break_id": [None],
-                                            "root_cause": [None], "owner_team": [None], "priority": [None],
-                                            "resolution_note": [None]})
+    names = [f.name for f in ANSWER_SCHEMA.fields]
+
+    def call(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        first = next(batches)
+        day = first["run_date"].iloc[0]
+        try:
+            for answers in classifier(chain([first], batches)):
+                answers = pd.DataFrame(answers, columns=names)
+                yield answers.assign(run_date=day, call_failed=False)[["run_date", "call_failed", *names]]
+        except Exception:
+            yield pd.DataFrame([[day, True, *[None] * len(names)]], columns=["run_date", "call_failed", *names])
 
     # ship this module's code with the task, so workers need not have the package installed
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    raw = ctx.mapInPandas(call, out_schema)
-    failed_days = raw.groupBy("run_date").agg(F.bool_or("call_failed").alias("_day_failed"))
+    answers = ctx.groupBy("run_date").applyInPandas(call, out_schema).checkpoint()
+    failed_days = answers.groupBy("run_date").agg(F.bool_or("call_failed").alias("_day_failed"))
+    raw = answers.join(context.select("run_date", "break_id"), ["run_date", "break_id"], "left_semi")
     valid = (
         F.col("root_cause").isin(*settings.ROOT_CAUSES)
         & F.col("owner_team").isin(*settings.OWNER_TEAMS)
         & F.col("priority").isin(*settings.PRIORITIES)
     )
     kept = (
-        raw.where(~F.col("call_failed") & F.coalesce(valid, F.lit(False)))
+        raw.where(F.coalesce(valid, F.lit(False)))
         .join(failed_days.where(~F.col("_day_failed")), "run_date", "left_semi")
         .groupBy("break_id")
         .agg(F.first(F.struct("root_cause", "owner_team", "priority", "resolution_note"), ignorenulls=True).alias("a"))
@@ -230,22 +221,19 @@ def triage_model(
     )
 
 
-def signal_classifier(contexts: pd.DataFrame) -> pd.DataFrame:
+def signal_classifier(days: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """A small example classifier over the context flags.
 
-    It answers only when the signals are unambiguous and abstains otherwise
-    (those breaks keep the rule result). Swap in any callable with the same
-    input and output to use a trained or hosted model.
+    It answers only when the signals are unambiguous and abstains otherwise (those breaks
+    keep the rule result); the priority follows the break's severity. Swap in any callable
+    with the same input and output to use a trained or hosted model.
     """
-    rows = []
-    for r in contexts.itertuples(index=False):
-        if r.has_pending_trade:
-            cause, team = "UNSETTLED_TRADE", "Trade Settlement"
-        elif r.fx_missing and not r.price_missing:
-            cause, team = "FX_MISMATCH", "Pricing"
-        elif r.price_stale or r.price_outlier:
-            cause, team = "PRICING_ERROR", "Pricing"
-        else:
-            continue
-        rows.append((r.break_id, cause, team, "P2", RESOLUTION_NOTES[cause]))
-    return pd.DataFrame(rows, columns=[f.name for f in ANSWER_SCHEMA.fields])
+    for x in days:
+        flag = lambda name: x[name].fillna(False).astype(bool)
+        pending, no_rate = flag("has_pending_trade"), flag("fx_missing") & ~flag("price_missing")
+        cause = pd.Series("PRICING_ERROR", index=x.index).mask(no_rate, "FX_MISMATCH").mask(pending, "UNSETTLED_TRADE")
+        clear = pending | no_rate | flag("price_stale") | flag("price_outlier")
+        found = pd.DataFrame({"break_id": x["break_id"], "root_cause": cause, "owner_team": "Pricing"})
+        found["priority"] = x["severity"].map({"HIGH": "P1", "MEDIUM": "P2"}).fillna("P3")
+        found.loc[pending, "owner_team"] = "Trade Settlement"
+        yield found.assign(resolution_note=cause.map(RESOLUTION_NOTES))[clear]

@@ -136,7 +136,8 @@ def feed_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     st.overwrite("quarantine/feed_rows", flags)
     stored = st.read("quarantine/feed_rows", flags.schema)
     for table, df in b.feeds().items():
-        bad = stored.where(F.col("feed") == table).select("id")
+        bad = stored.where(F.col("feed") == table).select("id", "reasons")
+        st.overwrite(f"quarantine/{table}", df.join(bad, "id"))
         st.overwrite(f"clean/{table}", df.join(bad, "id", "left_anti"))
     return stored
 
@@ -157,15 +158,16 @@ def price_exception_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def nav_run(spark: SparkSession, data_dir: str) -> DataFrame:
     b = book(spark, data_dir)
     st = store_for(spark, data_dir)
-    st.replace_days("fact_nav", b.nav, "nav_date", days=_run_days(b, "nav_date"))
-    return st.read_days("fact_nav", b.nav.schema, "nav_date")
+    # kept apart from the NAV of closed days, which covers accepted deliveries only
+    st.replace_days("nav_all_days", b.nav, "nav_date", days=_run_days(b, "nav_date"))
+    return st.read_days("nav_all_days", b.nav.schema, "nav_date")
 
 
 def client_holding_run(spark: SparkSession, data_dir: str) -> DataFrame:
     b = book(spark, data_dir)
     st = store_for(spark, data_dir)
-    st.replace_days("fact_client_holding", b.holdings, "holding_date", days=_run_days(b, "holding_date"))
-    return st.read_days("fact_client_holding", b.holdings.schema, "holding_date")
+    st.replace_days("client_holding_all_days", b.holdings, "holding_date", days=_run_days(b, "holding_date"))
+    return st.read_days("client_holding_all_days", b.holdings.schema, "holding_date")
 
 
 def daily_pnl(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -455,9 +457,7 @@ def close_days(spark: SparkSession, tables, store: Store, days: DataFrame | None
     from fundops.sources import landing
 
     landed = landing.landed_tables(tables, store)
-    accepted = store.manifest().where(
-        F.col("table_name") == landing.LANDED_PREFIX + "fact_price"
-    ).select(F.col("day").alias("cal_date"))
+    accepted = landing.landed_days(store)
     if days is not None:
         accepted = accepted.join(days.select("cal_date"), "cal_date", "left_semi")
     b = Book(landed, days=accepted)
@@ -498,11 +498,12 @@ def close_days(spark: SparkSession, tables, store: Store, days: DataFrame | None
     status = reports.run_status(day_col("date"), quality.dq_scorecard(dq), nav, final_breaks)
     store.replace_days("run_status", status, "date", days=day_col("date"))
     stored = store.read_days("run_status", status.schema, "date")
+    closed = stored.join(F.broadcast(day_col("date")), "date", "left_semi")
     (
-        stored.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        .partitionBy("date").json(store.path("run_status_json"))
+        closed.withColumn("day", F.col("date")).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        .partitionBy("day").json(store.path("run_status_json"))
     )
-    return stored.join(F.broadcast(day_col("date")), "date", "left_semi")
+    return closed
 
 
 def daily_close_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -516,9 +517,10 @@ def daily_close_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def catch_up(spark: SparkSession, data_dir: str, store: Store, target=None) -> DataFrame:
-    """Business days up to ``target`` without stored NAV, in date order; they are then closed in one run.
+    """Business days up to ``target`` without stored NAV, in date order; they are then landed and closed.
 
-    Returns the list as it was before closing. A target outside the calendar is an error.
+    Days that follow one another are closed in one run. After a gap the next run begins
+    with the stored NAV of the day before it, on which that day's fee is charged. Returns the list as it was before closing. A target outside the calendar is an error.
     """
     from pyspark.sql.window import Window
 
@@ -536,11 +538,14 @@ def catch_up(spark: SparkSession, data_dir: str, store: Store, target=None) -> D
     todo = (
         calendar.where(F.col("cal_date") <= end)
         .join(closed, "cal_date", "left_anti")
-        .select("cal_date", F.row_number().over(Window.orderBy("cal_date")).cast("int").alias("run_order"))
+        .join(calendar.select("cal_date", F.row_number().over(Window.orderBy("cal_date")).alias("ordinal")), "cal_date")
+        .withColumn("run_order", F.row_number().over(Window.orderBy("cal_date")).cast("int"))
+        .withColumn("stretch", F.col("ordinal") - F.col("run_order"))
         .checkpoint(eager=True)
     )
-    landing.land_feeds(t, store)
-    close_days(spark, t, store, days=todo.select("cal_date"))
+    landing.land_feeds(t, store, only=todo.select(F.col("cal_date").alias("feed_date")))
+    for row in todo.select("stretch").distinct().orderBy("stretch").collect():
+        close_days(spark, t, store, days=todo.where(F.col("stretch") == row.stretch).select("cal_date"))
     return todo.select(F.col("cal_date").alias("run_date"), "run_order")
 
 
@@ -551,10 +556,9 @@ def cal_feeds() -> tuple[str, ...]:
 
 
 def catch_up_run(spark: SparkSession, data_dir: str, target=None) -> DataFrame:
-    """Catch-up over the store this application keeps for the input folder."""
-    app = spark.sparkContext.applicationId
+    """Catch-up over the store kept for the input folder, which later sessions resume."""
     key = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
-    st = Store.for_session(spark, name=f"fundops/{key}/catch_up/{app}")
+    st = Store.for_session(spark, name=f"fundops/{key}/catch_up")
     return catch_up(spark, data_dir, st, target)
 
 
@@ -581,8 +585,7 @@ def restate_day(spark: SparkSession, data_dir: str, store: Store, day, replaceme
         names.append(landing.LANDED_PREFIX + table)
     day_df = spark.range(1).select(d.alias("feed_date"))
     store.publish_days(names, day_df, "feed_date", load_id)
-    later = store.manifest().where(F.col("table_name") == landing.LANDED_PREFIX + "fact_price").where(
-        F.col("day") >= d).select(F.col("day").alias("cal_date"))
+    later = landing.landed_days(store).where(F.col("cal_date") >= d)
     close_days(spark, t, store, days=later)
     nav = store.read_days("fact_nav", Book(t).nav.schema, "nav_date")
     return nav.where(F.col("nav_date") >= d)

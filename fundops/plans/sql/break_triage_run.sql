@@ -1,13 +1,13 @@
 -- uses: tri
 SELECT break_id, run_date, root_cause, owner_team, priority,
     CASE root_cause
-             WHEN 'DATA_ENTRY_ERROR' THEN 'Custodian reports a holding the book lacks: check for a missed booking and correct the book.'
-             WHEN 'UNSETTLED_TRADE' THEN 'A recent trade is still pending: confirm settlement with the counterparty and re-check.'
-             WHEN 'FX_MISMATCH' THEN 'No FX rate was delivered for the security''s currency: source the rate and revalue.'
-             WHEN 'PRICING_ERROR' THEN 'The day''s price is missing, stale or out of range: confirm the price with the vendor.'
-             WHEN 'TIMING_DIFFERENCE' THEN 'Likely a booking-time difference: confirm with the custodian and watch the next day.'
-             WHEN 'CORPORATE_ACTION' THEN 'Check for a corporate action (split, merger or distribution) on the security.'
-             WHEN 'UNKNOWN' THEN 'No rule matched: investigate the position with fund accounting.'
+             WHEN 'DATA_ENTRY_ERROR' THEN 'Only the custodian shows this position. Data management compares the trade tickets with the book and enters what is absent.'
+             WHEN 'UNSETTLED_TRADE' THEN 'Open trades explain the difference. Trade settlement chases them; the break should close on settlement day.'
+             WHEN 'FX_MISMATCH' THEN 'The impact could not be converted for lack of a rate. Load the currency''s rate, then size the break again.'
+             WHEN 'PRICING_ERROR' THEN 'The price behind this impact is flagged. Pricing checks it first, as the break may be smaller than it looks.'
+             WHEN 'TIMING_DIFFERENCE' THEN 'Both sides hold the security in different amounts. Compare with tomorrow''s custodian file before changing anything.'
+             WHEN 'CORPORATE_ACTION' THEN 'The quantities differ by a ratio that an event would give. Custody looks up the event''s terms and effective date.'
+             WHEN 'UNKNOWN' THEN 'None of the signals applies. Fund accounting traces the position back to the last day on which both sides agreed.'
     END AS resolution_note,
     'rule' AS mode
 FROM tri

@@ -1,16 +1,15 @@
 """Result store: Parquet tables under one shared folder, replaced day by day.
 
-Layout: ``<root>/<table>/<day_col>=<date>/part-*.parquet`` plus a manifest
-``<root>/_manifest/table_name=<t>/day=<date>/`` that names the load id that is
-current for each (table, day).
+Layout: ``<root>/<table>/load_id=<id>/<day_col>=<date>/part-*.parquet`` plus a
+manifest ``<root>/_manifest`` that only grows: its latest entry for a (table, day)
+names the load id that is current.
 
-Replacing days uses Spark's dynamic partition overwrite, so a write touches
-only the days it carries, and the staging committer makes a failed task or a
-lost executor invisible. Every row carries the id of the load that wrote it,
-and readers keep only rows whose load id is the one the manifest names for
-their day. That gives three properties without deleting anything by hand:
+Every load writes to a folder of its own and the manifest is switched last, so
+a load that stops halfway leaves the earlier one in place. Readers keep only
+the folders that the manifest names for their day. That gives these properties:
 
-* a day replaced by zero rows reads as empty (its old rows carry an old id);
+* a day replaced by zero rows reads as empty (its old rows lie in an old load);
+* a DataFrame read earlier still works after its days were replaced;
 * several tables written by one step become visible together, when the
   manifest for their days is written last;
 * a reader never sees half of a day that is being rewritten.
@@ -21,8 +20,8 @@ results land in the shared folder the cluster names for checkpoints.
 
 from __future__ import annotations
 
-import os
 import tempfile
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -83,30 +82,19 @@ class Store:
     # -- day-partitioned tables -------------------------------------------------
 
     def write_days(self, table: str, df: DataFrame, day_col: str, load_id: str) -> None:
-        """Write rows of ``df`` under ``load_id``, replacing only the days present in ``df``."""
+        """Write rows of ``df`` under ``load_id``; they are read once the load is published for their day."""
         # REBALANCE lets adaptive execution size the output: small days are merged into
         # one file, a large day is split over several tasks
-        (
-            df.withColumn("_load_id", F.lit(load_id))
-            .hint("rebalance", day_col)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(day_col)
-            .parquet(self.path(table))
-        )
+        df.hint("rebalance", day_col).write.partitionBy(day_col).parquet(f"{self.path(table)}/load_id={load_id}")
 
     def publish_days(self, tables: list[str], days: DataFrame, day_col: str, load_id: str) -> None:
         """Make ``load_id`` current for ``days`` of each table (one manifest write for all of them)."""
         names = F.array(*[F.lit(t) for t in tables])
         m = days.select(F.col(day_col).alias("day")).distinct().select(
-            F.explode(names).alias("table_name"), "day", F.lit(load_id).alias("load_id")
-        )
-        (
-            m.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("table_name", "day")
-            .parquet(self.path(MANIFEST))
+            F.explode(names).alias("table_name"), "day", F.lit(load_id).alias("load_id"),
+            F.lit(time.time_ns()).alias("published"),
         )
+        m.coalesce(1).write.mode("append").parquet(self.path(MANIFEST))
 
     def replace_days(self, table: str, df: DataFrame, day_col: str, days: DataFrame | None = None) -> str:
         """Replace the given days (default: the days in ``df``) of ``table`` by the rows of ``df``."""
@@ -125,20 +113,18 @@ class Store:
         )
         cur = raw.join(
             F.broadcast(man),
-            (F.col(day_col) == F.col("_m_day")) & (F.col("_load_id") == F.col("_m_load")),
+            (F.col(day_col) == F.col("_m_day")) & (F.col("load_id") == F.col("_m_load")),
             "left_semi",
         )
         return cur.select(*schema.fieldNames())
 
     def manifest(self) -> DataFrame:
-        from pyspark.sql.types import DateType, StringType, StructField
-
-        schema = StructType(
-            [StructField("load_id", StringType()), StructField("table_name", StringType()), StructField("day", DateType())]
-        )
+        """The current ``load_id`` of each ``table_name`` and ``day``."""
+        schema = "table_name string, day date, load_id string, published long"
         if not self.exists(MANIFEST):
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(self.path(MANIFEST))
+            return self.spark.createDataFrame([], schema).drop("published")
+        entries = self.spark.read.schema(schema).parquet(self.path(MANIFEST))
+        return entries.groupBy("table_name", "day").agg(F.max_by("load_id", "published").alias("load_id"))
 
     # -- whole tables -----------------------------------------------------------
 
@@ -156,7 +142,7 @@ class Store:
 def _with_load_id(schema: StructType) -> StructType:
     from pyspark.sql.types import StringType, StructField
 
-    return StructType(list(schema.fields) + [StructField("_load_id", StringType())])
+    return StructType(list(schema.fields) + [StructField("load_id", StringType())])
 
 
 def run_concurrently(*actions) -> list:
@@ -177,8 +163,3 @@ def run_concurrently(*actions) -> list:
 
 def new_load_id() -> str:
     return uuid.uuid4().hex
-
-
-def scratch_dir(prefix: str = "fundops-") -> str:
-    """A new local folder for tests and local runs."""
-    return tempfile.mkdtemp(prefix=prefix, dir=os.environ.get("TMPDIR"))
