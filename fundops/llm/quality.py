@@ -86,7 +86,12 @@ class QualityModel:
         known = labels.where(F.col("quality").isin(0, 1)).select("doc_id", "quality")
         counts = {r[0]: r[1] for r in known.groupBy("quality").count().collect()}
         prior = (counts.get(1, 0) + 1) / (sum(counts.values()) + 2)
-        return cls(docs.sparkSession, labelled_sample(docs.select("doc_id", "text").join(known, "doc_id"), "quality", "text", sample_rows, ["doc_id", "text"]), prior)
+        # labels are chosen before texts are read, so the joined side is bounded by the sample
+        share = F.create_map(*[F.lit(x) for k, n in counts.items() for x in (k, min(1.0, 2 * sample_rows / n))]) if counts else F.lit(None)
+        chance = F.shiftrightunsigned(F.xxhash64("doc_id"), 11) / F.lit(float(1 << 53))
+        chosen = known.where(chance < share[F.col("quality")]).limit(5 * sample_rows) if counts else known.limit(0)
+        rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+        return cls(docs.sparkSession, labelled_sample(rows, "quality", "text", sample_rows, ["doc_id", "text"]), prior)
 
     def score(self, text: Column | str) -> Column:
         """The score of each whole text. A missing text counts as empty.
