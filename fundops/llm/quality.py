@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from fundops.llm.sampling import labelled_sample
 
 #: Size of each dictionary, and of the passage that each labelled text gives to it.
-_DICTIONARY_BYTES, _PASSAGE_BYTES = 262_144, 200
+_DICTIONARY_BYTES, _PASSAGE_BYTES = 262_144, 1_500
 _LEVEL = 3
 
 
