@@ -282,7 +282,8 @@ def _late_links(sets: DataFrame, percent: int, most: int) -> DataFrame:
     other = matrix.select("token", F.col("group").alias("group2"), F.col("low").alias("low2"), F.col("high").alias("high2"))
     pairs = (
         matrix.join(other, "token")
-        .where("group < group2 and not (low = high and low2 = high2 and low = low2)")
+        # a group is also compared with itself: sets of several components may share it
+        .where("group <= group2 and not (low = high and low2 = high2 and low = low2)")
         .select("group", "group2")
         .distinct()
     )
