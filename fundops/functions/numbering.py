@@ -10,27 +10,28 @@ from pyspark.sql.window import Window
 def number_within_groups(
     df: DataFrame,
     group_cols: list[str],
-    split_col: str,
+    split_cols: str | list[str],
     order: list[Column],
     out: str = "seq",
 ) -> DataFrame:
-    """Add ``out`` = 1, 2, ... within each group, ordered by ``split_col`` (NULLs last), then ``order``.
+    """Add ``out`` = 1, 2, ... within each group, ordered by ``split_cols`` (NULLs last), then ``order``.
 
     A window partitioned by the group alone would sort a whole group (say a
     day's breaks) in one task. Here rows are numbered within (group,
-    split_col) sub-groups, and each sub-group is offset by the row count of
+    split_cols) sub-groups, and each sub-group is offset by the row count of
     the sub-groups before it: the counts (one row per sub-group) get a running
     sum per group and are joined back. Both uses read the same shuffle of
     ``df``, which Spark computes once. ``order`` should make the order total,
     so that recomputing a lost partition gives the same numbers.
     """
-    sub = group_cols + [split_col]
+    splits = [split_cols] if isinstance(split_cols, str) else split_cols
+    sub = group_cols + splits
     part = Window.partitionBy(*sub)
     numbered = df.withColumn("_rn", F.row_number().over(part.orderBy(*order))).withColumn(
         "_cnt", F.count(F.lit(1)).over(part)
     )
     counts = numbered.select(*sub, "_cnt").dropDuplicates(sub)
-    w = Window.partitionBy(*group_cols).orderBy(F.col(split_col).asc_nulls_last()).rowsBetween(
+    w = Window.partitionBy(*group_cols).orderBy(*[F.col(c).asc_nulls_last() for c in splits]).rowsBetween(
         Window.unboundedPreceding, -1
     )
     offsets = counts.select(*[F.col(c).alias("_o_" + c) for c in sub],

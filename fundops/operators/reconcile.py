@@ -13,6 +13,9 @@ from fundops.functions.numeric import exact_sum, round_half_away, severity, stri
 from fundops.operators.calendar import prior_business_day
 from fundops.operators.pricing import attach_rate
 
+#: Leading characters of a security id that split a pool's breaks for numbering; they keep the ids' order.
+ID_PREFIX = 9
+
 TRIAGE_FIELDS = ("ai_root_cause", "ai_resolution_note", "ai_owner_team", "ai_priority")
 
 
@@ -98,7 +101,8 @@ def register_breaks(sized: DataFrame) -> DataFrame:
         F.col("internal_qty").asc_nulls_last(),
         F.col("custodian_qty").asc_nulls_last(),
     ]
-    numbered = number_within_groups(sized, ["run_date"], "pool_id", order, out="_seq")
+    split = sized.withColumn("_part", F.substring("security_id", 1, ID_PREFIX))
+    numbered = number_within_groups(split, ["run_date"], ["pool_id", "_part"], order, out="_seq")
     break_id = F.concat(F.lit("BRK"), F.date_format("run_date", "yyyyMMdd"), F.format_string("%04d", F.col("_seq")))
     return numbered.select(
         break_id.alias("break_id"),

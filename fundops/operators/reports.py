@@ -225,9 +225,13 @@ def client_totals(holdings: DataFrame, clients: DataFrame, as_of=None) -> DataFr
     return h.groupBy("client_name").agg(exact_sum(F.col("holding_value_cad")).alias("total_value_cad"))
 
 
-def top_breaks_overall(breaks: DataFrame, security: DataFrame, triage: DataFrame, k: int = 8) -> DataFrame:
-    top = breaks.orderBy(F.col("mv_impact_cad").desc_nulls_last(), F.col("break_id")).limit(k)
-    top = top.withColumn(
+def largest_breaks(breaks: DataFrame, k: int = 8) -> DataFrame:
+    return breaks.orderBy(F.col("mv_impact_cad").desc_nulls_last(), F.col("break_id")).limit(k)
+
+
+def top_breaks_overall(largest: DataFrame, security: DataFrame, triage: DataFrame) -> DataFrame:
+    """Rank the few ``largest`` breaks and describe each with its triage."""
+    top = largest.withColumn(
         "overall_rank",
         F.row_number().over(Window.orderBy(F.col("mv_impact_cad").desc_nulls_last(), F.col("break_id"))).cast("int"),
     )

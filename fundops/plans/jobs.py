@@ -371,8 +371,10 @@ def client_totals(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
 
 
 def top_breaks_overall(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The largest breaks of all days; only these are triaged."""
     b = book(spark, data_dir)
-    return _reports().top_breaks_overall(b.breaks, b.t.dim_security, b.triage)
+    largest = _reports().largest_breaks(b.breaks).checkpoint(eager=True)
+    return _reports().top_breaks_overall(largest, b.t.dim_security, rule_triage(b, largest))
 
 
 def kpi_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -568,7 +570,8 @@ def restate_day(spark: SparkSession, data_dir: str, store: Store, day, replaceme
     ``replacements`` maps feed table names to DataFrames of corrected rows for
     the day. The replaced feeds are committed together; checks, breaks, NAV
     and holdings are then recomputed from ``day`` on, with the stored NAV of the
-    day before as the first fee base. Returns the recomputed NAV rows.
+    day before as the first fee base. Returns the NAV of every calendar day from ``day``
+    on, valued over all corrected feeds; the store holds the accepted days only.
     """
     from fundops.sources import landing
     from fundops.sources.store import new_load_id
@@ -577,18 +580,18 @@ def restate_day(spark: SparkSession, data_dir: str, store: Store, day, replaceme
     t = load(spark, data_dir)
     d = F.lit(day).cast("date")
     load_id = new_load_id()
-    names = []
+    names, corrected = [], {}
     for table, rows in replacements.items():
         cols = t.get(table).columns
         fixed = clean_nan(rows).select(*cols).withColumn("feed_date", d)
-        store.write_days(landing.LANDED_PREFIX + table, fixed.where(F.col("feed_date") == d), "feed_date", load_id)
+        corrected[table] = t.get(table).where(~F.col("feed_date").eqNullSafe(d)).unionByName(fixed)
+        store.write_days(landing.LANDED_PREFIX + table, fixed, "feed_date", load_id)
         names.append(landing.LANDED_PREFIX + table)
     day_df = spark.range(1).select(d.alias("feed_date"))
     store.publish_days(names, day_df, "feed_date", load_id)
     later = landing.landed_days(store).where(F.col("cal_date") >= d)
     close_days(spark, t, store, days=later)
-    nav = store.read_days("fact_nav", Book(t).nav.schema, "nav_date")
-    return nav.where(F.col("nav_date") >= d)
+    return Book(t.with_tables(**corrected)).nav.where(F.col("nav_date") >= d)
 
 
 def bi_export(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -67,7 +67,7 @@ def test_restating_with_original_rows_changes_nothing(spark, small_dir):
     day = sorted({r.feed_date for r in t.fact_price.select("feed_date").distinct().collect()})[10]
     original = t.fact_price.where(F.col("feed_date") == F.lit(day))
     restated = jobs.restate_day(spark, small_dir, st, day, {"fact_price": original})
-    assert restated.count() > 0
+    assert as_rows(restated) == as_rows(jobs.book(spark, small_dir).nav.where(F.col("nav_date") >= F.lit(day)))
     assert as_rows(st.read_days("fact_nav", schema, "nav_date")) == before
 
 
