@@ -12,12 +12,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Returns ``node`` and ``component``, the smallest node id reachable. Each round
     takes the smallest label among the neighbours and then the label of that label,
     so a long chain needs about log2 of its length in rounds. Labels are checkpointed
-    each round; only the number of changed labels reaches the driver.
+    each round; only whether any label changed reaches the driver.
     """
-    both = edges.select("a", "b").union(edges.select("b", "a")).where("a != b").distinct().checkpoint()
-    labels = both.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("low")).select("node", F.least("node", "low").alias("component"))
+    ways = F.explode(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b"))))
+    both = edges.where("a != b").select(ways.alias("way")).select("way.a", "way.b").distinct().checkpoint()
+    labels = both.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("low")).select("node", F.least("node", "low").alias("component")).checkpoint()
     while True:
-        labels = labels.checkpoint()
         near = (
             both.join(labels.withColumnRenamed("node", "b"), "b")
             .groupBy(F.col("a").alias("node"))

@@ -37,6 +37,8 @@ GROUP_TOKENS = 400_000
 #: Postings that a task combines before it sends them on.
 HELD_TOKENS = 2_000_000
 _TILE = 8192
+#: Columns with a set's smallest token under three orders of all tokens: similar sets mostly agree in them.
+_NEAR = ("near1", "near2", "near3")
 
 
 def _floor_share(n: np.ndarray, percent: int) -> np.ndarray:
@@ -207,15 +209,22 @@ def _lead(percent: int, most: int):
     return run
 
 
-def _side_by_side(sets: DataFrame, seed: int) -> DataFrame:
-    """Sorts sets by their smallest token under one order of all tokens: similar sets mostly agree in it."""
+def _load(width: int):
+    """Each text's set, with the columns that ``_side_by_side`` sorts by."""
 
-    @F.pandas_udf("long")
-    def smallest(tokens: pd.Series) -> pd.Series:
-        return pd.Series([int(mix(t.astype(np.uint64) ^ np.uint64(seed)).min().astype(np.int64)) for t in tokens], dtype="int64")
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for x in batches:
+            sets = list(shingle_sets(x.text, width))
+            near = {name: [int(mix(s ^ np.uint64(i)).min().astype(np.int64)) for s in sets] for i, name in enumerate(_NEAR, 1)}
+            yield pd.DataFrame({"set_id": [_set_id(s) for s in sets], "tokens": [s.view(np.int64) for s in sets], **near})
+
+    return run
 
+
+def _side_by_side(sets: DataFrame, near: str) -> DataFrame:
+    """Sorts sets by one of the ``_NEAR`` columns, so that similar ones mostly lie together."""
     parts = int(sets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return sets.withColumn("near", smallest("tokens")).repartitionByRange(parts, "near", "set_id").sortWithinPartitions("near", "set_id")
+    return sets.withColumn("near", F.col(near)).drop(*_NEAR).repartitionByRange(parts, "near", "set_id").sortWithinPartitions("near", "set_id")
 
 
 def _pack(most: int):
@@ -253,22 +262,21 @@ def _open(percent: int):
 
 
 def _late_links(sets: DataFrame, percent: int, most: int) -> DataFrame:
-    """Links between sets of different components, as pairs of components."""
-    tokens = sets.select("set_id", "component", F.explode("tokens").alias("token"))
+    """Links between sets of different components, as pairs of components; a pair may come more than once."""
+    tokens = sets.select("set_id", "component", F.size("tokens").alias("n"), F.explode("tokens").alias("token"))
     spread = tokens.groupBy("token").agg(F.count("*").alias("times"), F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
     # tokens that one component has for itself come first in the common order, then rare before frequent ones
     ordered = (
         tokens.join(spread.select("token", "times"), "token")
         .groupBy("set_id")
-        .agg(F.sort_array(F.collect_list(F.struct("times", "token"))).alias("shared"))
-        .join(sets.select("set_id", F.size("tokens").alias("n")), "set_id")
+        .agg(F.first("n").alias("n"), F.sort_array(F.collect_list(F.struct("times", "token"))).alias("shared"))
         .withColumn("spare", F.size("shared") - F.ceil(F.col("n") * percent / F.lit(100)).cast("int") + 1)
         .where("spare > 0")
         .select("set_id", F.expr("transform(slice(shared, 1, spare), x -> x.token)").alias("probe"))
         .checkpoint()
     )
     groups = (
-        _side_by_side(sets.join(ordered.select("set_id"), "set_id", "left_semi"), 1)
+        _side_by_side(sets.join(ordered.select("set_id"), "set_id", "left_semi"), "near1")
         .mapInPandas(_pack(most), "group long, ids array<long>, components array<long>, sizes array<long>, tokens array<long>")
         .checkpoint()
     )
@@ -288,7 +296,7 @@ def _late_links(sets: DataFrame, percent: int, most: int) -> DataFrame:
         .distinct()
     )
     second = groups.select(*[F.col(c).alias(c + "2") for c in ("group", "components", "sizes", "tokens")])
-    return pairs.join(groups.drop("ids"), "group").join(second, "group2").mapInPandas(_open(percent), "a long, b long").distinct()
+    return pairs.join(groups.drop("ids"), "group").join(second, "group2").mapInPandas(_open(percent), "a long, b long")
 
 
 def similar_components(docs: DataFrame, percent: int = 80, width: int = 5, group_docs: int = 256) -> DataFrame:
@@ -328,17 +336,12 @@ def similar_components(docs: DataFrame, percent: int = 80, width: int = 5, group
     chosen = slim.where("n_shingles > 0").join(hopeful, "set_id").groupBy("set_id").agg(F.min(F.struct("doc_id", "text_key")).alias("x")).select(F.col("x.doc_id").alias("id"), F.col("x.text_key").alias("key"))
     texts = docs.join(chosen, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_key") == F.col("key")), "left_semi")
 
-    def load(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for x in batches:
-            sets = [s for s in shingle_sets(x.text, width)]
-            yield pd.DataFrame({"set_id": [_set_id(s) for s in sets], "tokens": [s.view(np.int64) for s in sets]})
-
-    sets = texts.select("text").mapInPandas(load, "set_id long, tokens array<long>").dropDuplicates(["set_id"]).checkpoint()
+    sets = texts.select("text").mapInPandas(_load(width), "set_id long, tokens array<long>, near1 long, near2 long, near3 long").dropDuplicates(["set_id"]).checkpoint()
 
     lead = _lead(percent, group_docs)
-    first = _side_by_side(sets, 2).mapInPandas(lead, "set_id long, leader long").checkpoint()
+    first = _side_by_side(sets, "near2").mapInPandas(lead, "set_id long, leader long").checkpoint()
     leaders = sets.join(first.select(F.col("leader").alias("set_id")).distinct(), "set_id", "left_semi")
-    second = _side_by_side(leaders, 3).mapInPandas(lead, "set_id long, leader long").select(F.col("set_id").alias("leader"), F.col("leader").alias("component"))
+    second = _side_by_side(leaders, "near3").mapInPandas(lead, "set_id long, leader long").select(F.col("set_id").alias("leader"), F.col("leader").alias("component"))
     member = first.join(second, "leader").select("set_id", "component").checkpoint()
 
     late = connected_components(_late_links(sets.join(member, "set_id"), percent, group_docs))
