@@ -130,15 +130,13 @@ def attach_rate(
     )
 
 
-SCRUB_STATE = "struct<last:double,out:array<struct<price_day:date,scrubbed_price:double,accepted:boolean>>>"
-
-
 def scrubbed_prices(daily: DataFrame, calendar: DataFrame, move: float = settings.OUTLIER_MOVE) -> DataFrame:
     """Clean daily price per security: reject moves over ``move`` from the last accepted price.
 
     A true recurrence (each step depends on the last *accepted* value), so it is
-    a fold: per security, collect its daily prices into a map, walk the business
-    days from its first price with ``aggregate`` and expand with ``inline``. The
+    a fold: per security, collect its daily prices in date order, walk the business
+    days from its first price with ``aggregate``, taking the next price whenever its
+    day comes, and expand with ``inline``. The
     work per security is bounded by the number of days in the window and runs
     in the JVM; securities spread over all tasks.
     """
@@ -147,22 +145,24 @@ def scrubbed_prices(daily: DataFrame, calendar: DataFrame, move: float = setting
         daily.join(calendar.select(F.col("cal_date").alias("feed_date")), "feed_date", "left_semi")
         .groupBy("security_id")
         .agg(
-            F.map_from_entries(F.collect_list(F.struct("feed_date", "avg_price"))).alias("pm"),
+            F.sort_array(F.collect_list(F.struct("feed_date", "avg_price"))).alias("prices"),
             F.min("feed_date").alias("first_day"),
         )
     )
+    due = "get(prices, acc.next).feed_date = d"
+    price = "get(prices, acc.next).avg_price"
     fold = F.expr(
         f"""aggregate(
             filter(cal_days, d -> d >= first_day),
-            named_struct('last', CAST(NULL AS DOUBLE),
+            named_struct('next', 0, 'last', CAST(NULL AS DOUBLE),
                          'out', CAST(array() AS array<struct<price_day:date,scrubbed_price:double,accepted:boolean>>)),
             (acc, d) -> CASE
-                WHEN try_element_at(pm, d) IS NOT NULL
-                     AND (acc.last IS NULL OR abs(try_element_at(pm, d) / acc.last - 1) <= {move})
-                THEN named_struct('last', try_element_at(pm, d),
+                WHEN {due} AND {price} IS NOT NULL
+                     AND (acc.last IS NULL OR abs({price} / acc.last - 1) <= {move})
+                THEN named_struct('next', acc.next + 1, 'last', {price},
                                   'out', concat(acc.out, array(named_struct('price_day', d,
-                                         'scrubbed_price', try_element_at(pm, d), 'accepted', true))))
-                ELSE named_struct('last', acc.last,
+                                         'scrubbed_price', {price}, 'accepted', true))))
+                ELSE named_struct('next', IF({due}, acc.next + 1, acc.next), 'last', acc.last,
                                   'out', concat(acc.out, array(named_struct('price_day', d,
                                          'scrubbed_price', acc.last, 'accepted', false))))
             END,
