@@ -25,6 +25,7 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import zstandard
 from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -33,8 +34,8 @@ from fundops.llm import monotone
 from fundops.llm.shingles import WordHasher, in_batches
 from fundops.sources.store import checkpoint_root, ensure_checkpoint_dir
 
-#: N-grams of two or more words are kept from this count on, less this discount.
-LEAST, DISCOUNT = 2, 0.75
+#: Taken off the count of every n-gram of two or more words, for words that its context has not had yet.
+DISCOUNT = 0.75
 #: The token that ends each text, and stands before it as context.
 _END = np.uint64(0xE0D0E0D0E0D0E0D1)
 _NONE = 0xFFFFFFFF
@@ -120,7 +121,7 @@ def find_words(level: Level, words: np.ndarray) -> np.ndarray:
 
 
 def counts_of(level: Level, entries: np.ndarray) -> np.ndarray:
-    """Counts of sorted entries."""
+    """Counts of sorted entries of the level of words."""
     out = np.zeros(len(entries), dtype=np.int64)
     for shard, part in _by_shard(Level(level.folder, level.starts, level.starts), entries):
         out[part] = _shard(level.folder, shard, ("counts",))["counts"][entries[part] - level.starts[shard]]
@@ -130,8 +131,8 @@ def counts_of(level: Level, entries: np.ndarray) -> np.ndarray:
 def follow(level: Level, context: np.ndarray, rank: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Search each follower below its context, where both are known.
 
-    Returns the entry, the rank below the context, the discounted probability (0 if the
-    n-gram is not kept) and the weight of the shorter context.
+    Returns the entry, the rank below the context, the discounted probability (0 if
+    training had no such n-gram) and the weight of the shorter context.
     """
     known = context != _NONE
     unique, back = np.unique((context[known].astype(np.uint64) << np.uint64(32)) | rank[known].astype(np.uint64), return_inverse=True)
@@ -139,7 +140,7 @@ def follow(level: Level, context: np.ndarray, rank: np.ndarray) -> tuple[np.ndar
     entry, place = np.full(len(unique), _NONE, dtype=np.uint32), np.full(len(unique), _NONE, dtype=np.uint32)
     p, rest = np.zeros(len(unique)), np.ones(len(unique))
     for shard, part in _by_shard(level, above):
-        x = _shard(level.folder, shard, ("followers", "chances", "rests", "low", "bits", "ones"))
+        x = _shard(level.folder, shard, ("followers", "above", "chances", "rests", "low", "bits", "ones"))
         at = above[part] - level.keys[shard]
         rest[part] = _DECODED[x["rests"][at]]
         start, stop = monotone.value_at(x, at), monotone.value_at(x, at + 1)
@@ -147,11 +148,11 @@ def follow(level: Level, context: np.ndarray, rank: np.ndarray) -> tuple[np.ndar
         open_ = np.flatnonzero(low < high)
         while len(open_):
             middle = (low[open_] + high[open_]) >> 1
-            less = x["followers"][middle] < goal[open_]
+            less = _follower(x, middle) < goal[open_]
             low[open_[less]], high[open_[~less]] = middle[less] + 1, middle[~less]
             open_ = open_[low[open_] < high[open_]]
         hit = np.flatnonzero(low < stop)
-        hit = hit[x["followers"][low[hit]] == goal[hit]]
+        hit = hit[_follower(x, low[hit]) == goal[hit]]
         where = hit + part.start
         entry[where], place[where] = low[hit] + level.starts[shard], (low - start)[hit]
         p[where] = _DECODED[x["chances"][low[hit]]]
@@ -161,6 +162,28 @@ def follow(level: Level, context: np.ndarray, rank: np.ndarray) -> tuple[np.ndar
     return tuple(out)
 
 
+def _packed(values: np.ndarray) -> bytes:
+    """Whole numbers, compressed byte place by byte place, as the high places of small numbers are all 0."""
+    return zstandard.compress(values.astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
+
+
+def _unpacked(raw: bytes) -> np.ndarray:
+    places = np.frombuffer(zstandard.decompress(raw), dtype=np.uint8).reshape(8, -1)
+    return np.ascontiguousarray(places.T).view("<u8").ravel()
+
+
+def _halves(followers: np.ndarray) -> dict[str, np.ndarray]:
+    """The lower 16 bits of each follower, and the upper ones in one byte if that holds them, or none if all are 0."""
+    above = followers >> np.uint64(16)
+    most = int(above.max()) if len(above) else 0
+    return {"followers": followers.astype(np.uint16), "above": above.astype(np.min_scalar_type(most)) if most else np.zeros(0, dtype=np.uint8)}
+
+
+def _follower(x: dict[str, np.ndarray], at: np.ndarray) -> np.ndarray:
+    low = x["followers"][at].astype(np.int64)
+    return low + (x["above"][at].astype(np.int64) << 16) if len(x["above"]) else low
+
+
 def _combined(keys: list[np.ndarray], times: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     every, count = np.concatenate(keys), np.concatenate(times)
     order = np.argsort(every, kind="stable")
@@ -170,12 +193,12 @@ def _combined(keys: list[np.ndarray], times: list[np.ndarray]) -> tuple[np.ndarr
 
 
 def _counted(keys_of: Callable[[pd.DataFrame], Iterator[np.ndarray]], cuts: np.ndarray):
-    """Counts keys within a task, and sends each shard its part as packed arrays."""
+    """Counts keys within a task, and sends each shard its part, keys as steps from one to the next."""
 
     def send(keys: list, times: list) -> pd.DataFrame:
         key, count = _combined(keys, times)
         cut = np.append(np.searchsorted(key, cuts), len(key))
-        rows = [(i, key[a:b].tobytes(), count[a:b].astype(np.uint32).tobytes()) for i, (a, b) in enumerate(zip(cut, cut[1:])) if b > a]
+        rows = [(i, _packed(np.diff(key[a:b], prepend=np.uint64(0))), _packed(count[a:b])) for i, (a, b) in enumerate(zip(cut, cut[1:])) if b > a]
         return pd.DataFrame(rows, columns=["shard", "keys", "times"])
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -204,8 +227,7 @@ def _word_hashes(texts: pd.Series) -> Iterator[tuple[np.ndarray, np.ndarray]]:
 
 
 def _arrays(x: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    load = lambda column, kind: [np.frombuffer(raw, dtype=kind) for raw in x[column]]
-    return _combined(load("keys", np.uint64), [t.astype(np.int64) for t in load("times", np.uint32)])
+    return _combined([np.cumsum(_unpacked(raw), dtype=np.uint64) for raw in x["keys"]], [_unpacked(raw).astype(np.int64) for raw in x["times"]])
 
 
 class NgramModel:
@@ -250,7 +272,7 @@ class NgramModel:
 
 def _chunks(ids: pd.Series) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
     """Texts' token ids in runs of bounded size; a longer text is a run of its own."""
-    arrays = [np.frombuffer(raw, dtype=np.uint32) for raw in ids]
+    arrays = [_unpacked(raw).astype(np.uint32) for raw in ids]
     begin, size = 0, 0
     for i, x in enumerate(arrays):
         if size and size + len(x) > _CHUNK:
@@ -283,10 +305,9 @@ def _word_level(texts: DataFrame, folder: str, shards: int) -> tuple[Level, int,
 def _next_level(ids: DataFrame, model: NgramModel, contexts: int, folder: str, shards: int) -> tuple[Level, int]:
     """Count and build the level below the model's last one, which has ``contexts`` entries."""
     if contexts >= _NONE:
-        raise ValueError("a level holds fewer than 2**32 n-grams: raise LEAST")
+        raise ValueError("a level holds fewer than 2**32 n-grams: take a lower order")
     starts = [i * contexts // shards for i in range(shards + 1)]
     cuts = np.array(starts[:-1], dtype=np.uint64) << np.uint64(32)
-    last = model.levels[-1]
 
     def keys_of(x: pd.DataFrame) -> Iterator[np.ndarray]:
         for _, tokens, sizes in _chunks(x.ids):
@@ -302,15 +323,13 @@ def _next_level(ids: DataFrame, model: NgramModel, contexts: int, folder: str, s
             yield (before[both].astype(np.uint64) << np.uint64(32)) | rank[both].astype(np.uint64)
 
     def save(shard: int, keys: np.ndarray, count: np.ndarray) -> int:
-        kept = count >= LEAST
-        keys, count = keys[kept], count[kept]
         low, size = starts[shard], starts[shard + 1] - starts[shard]
         context = (keys >> np.uint64(32)).astype(np.int64) - low
-        whole = counts_of(last, np.arange(low, low + size)) if size else np.zeros(0, dtype=np.int64)
-        chance = (count - DISCOUNT) / whole[context]
+        # a text goes on after every word, up to its end, so followers add up to their context's count
+        whole = np.bincount(context, weights=count, minlength=size)
         degree = np.bincount(context, minlength=size)
-        rest = 1 - np.bincount(context, weights=chance, minlength=size)
-        arrays = {"followers": (keys & np.uint64(_NONE)).astype(np.uint32), "chances": _coded(chance), "rests": _coded(rest), "counts": count.astype(np.uint32)}
+        rest = np.where(degree > 0, DISCOUNT * degree / np.maximum(whole, 1), 1)
+        arrays = _halves(keys & np.uint64(_NONE)) | {"chances": _coded((count - DISCOUNT) / whole[context]), "rests": _coded(rest)}
         for name, array in (arrays | monotone.encode(np.concatenate(([0], np.cumsum(degree))))).items():
             _write(folder, f"{shard}-{name}.npy", array)
         return len(keys)
@@ -346,10 +365,10 @@ def score_texts(docs: DataFrame, order: int = 3) -> DataFrame:
         for x in batches:
             out: list[bytes] = []
             for hashes, sizes in _word_hashes(x.text):
-                out += [part.tobytes() for part in np.split(find_words(words, hashes), np.cumsum(sizes)[:-1])]
+                out += [_packed(part) for part in np.split(find_words(words, hashes), np.cumsum(sizes)[:-1])]
             yield x.drop(columns="text").assign(ids=pd.Series(out, index=x.index, dtype=object))
 
-    # words are looked up once; the passes below read four bytes a token
+    # words are looked up once; the passes below read at most four bytes a token
     ids = docs.mapInPandas(identify, "doc_id long, learn boolean, ids binary").checkpoint()
     model = NgramModel([words], tokens, entries)
     for n in range(2, order + 1):

@@ -33,13 +33,13 @@ def plain_scores(rows, order=3):
     total, words = sum(c for g, c in counts.items() if len(g) == 1), sum(len(g) == 1 for g in counts)
     rest = Counter()
     for g, c in counts.items():
-        if len(g) > 1 and c > 1:
+        if len(g) > 1:
             rest[g[:-1]] += (c - DISCOUNT) / counts[g[:-1]]
 
     def chance(g):
         if len(g) == 1:
             return (counts[g] + 0.1) / (total + 0.1 * (words + 1))
-        kept = (counts[g] - DISCOUNT) / counts[g[:-1]] if counts[g] > 1 else 0
+        kept = (counts[g] - DISCOUNT) / counts[g[:-1]] if counts[g] else 0
         return kept + (1 - rest[g[:-1]]) * chance(g[1:])
 
     out = {}
@@ -65,6 +65,12 @@ def test_scores_equal_plain_counts(spark):
         assert abs(x.score - score) < 0.001 * n
 
 
+def test_a_phrase_seen_once_is_known(spark):
+    rows = [(1, "one two three four", True), (2, "four three two one", True), (3, "one two three four", False), (4, "two four one three", False)]
+    score = {x.doc_id: x.score for x in score_texts(spark.createDataFrame(rows, "doc_id long, text string, learn boolean")).collect()}
+    assert score[3] > score[4] + 1
+
+
 def test_nothing_to_learn_from(spark):
     docs = spark.createDataFrame([(1, "a b", False), (2, "c", None)], "doc_id long, text string, learn boolean")
     assert {(x.doc_id, x.n_known, x.score) for x in score_texts(docs).collect()} == {(1, 0, 0.0), (2, 0, 0.0)}
