@@ -13,13 +13,17 @@ from pyspark.sql import functions as F
 
 from fundops.llm.sampling import labelled_sample
 
-#: Size of each dictionary, and of the passage that each labelled text gives to it.
+#: Size of each dictionary, and of the passage that each labelled text gives to it: 175 long texts fit, or more short ones.
 _DICTIONARY_BYTES, _PASSAGE_BYTES = 262_144, 1_500
 _LEVEL = 3
 
 
 def _dictionary(texts: list[bytes]) -> bytes:
-    """Passages of many texts, from places that differ from text to text."""
+    """Passages from places that differ from text to text, as many as fit.
+
+    Texts come in the order of a hash, so that those that fit are spread over all of them.
+    """
+    texts = sorted(texts, key=zlib.crc32)
     begins = [zlib.crc32(t) % max(1, len(t) - _PASSAGE_BYTES) for t in texts]
     return b"\n".join(t[i : i + _PASSAGE_BYTES] for t, i in zip(texts, begins))[-_DICTIONARY_BYTES:]
 
@@ -79,7 +83,7 @@ class QualityModel:
 
     @classmethod
     def fit(cls, docs: DataFrame, labels: DataFrame, sample_rows: int = 3000) -> QualityModel:
-        """Learn from about ``sample_rows`` documents of each label.
+        """Learn from about ``sample_rows`` documents of each label: half calibrate the score, and the dictionaries take what fits of the others.
 
         ``docs`` has ``doc_id`` and ``text``, ``labels`` has ``doc_id`` and ``quality`` (1 or 0).
         """

@@ -12,6 +12,7 @@ from tokenizers import Tokenizer
 
 from fundops.llm.bpe import BytePairCodec
 from fundops.llm.mixture import mix_sources
+from fundops.llm.quality import _dictionary
 from fundops.llm.secrets import find_secrets, listed, redacted
 from fundops.llm.shards import deal_into_shards
 
@@ -56,3 +57,10 @@ def test_mixing_keeps_every_row(spark):
     found = Counter(r.doc_id for r in mix_sources(rows, "source", F.lit(1), ["doc_id"]).rows.collect())
     assert set(found) == set(range(110)) and max(found.values()) == 2
     assert sum(found[i] for i in range(10)) >= 19
+
+
+def test_dictionary_takes_from_all_texts():
+    found = _dictionary([b"<%04d>" % i * 300 for i in range(1500)])
+    kept = [i for i in range(1500) if b"<%04d>" % i in found]
+    assert len(kept) >= 170
+    assert all(any(low <= i < low + 300 for i in kept) for low in range(0, 1500, 300))
