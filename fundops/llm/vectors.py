@@ -32,15 +32,22 @@ def usable(df: DataFrame, vec_id: str, vector: Column, zero: bool = True) -> Dat
 
 
 def distinct_vectors(rows: DataFrame, keep: int) -> DataFrame:
-    """Each different vector once, with its ``keep`` smallest ids in order.
+    """Each different vector once, with its ``keep`` smallest different ids in order.
 
-    No list of ``keep - 1`` neighbours can hold more copies of one vector than that, as
-    ties go to the smaller id. Ids are first gathered in many parts, so that a vector
-    that a large share of the rows has never meets in one list.
+    No list of ``keep - 1`` neighbours needs more of one vector than that, as ties go to
+    the smaller id and only the query's own id is left out. An id stands there once for
+    each of its rows, up to ``keep`` times. Ids are first gathered in many parts, so that
+    a vector that a large share of the rows has never meets in one list.
     """
+
+    def smallest(ids: str) -> Column:
+        copies = lambda x: F.array_repeat(x, F.least(F.size(F.filter(ids, lambda y: y == x)), F.lit(keep)))
+        return F.flatten(F.transform(F.slice(F.sort_array(F.array_distinct(ids)), 1, keep), copies)).alias("ids")
+
     parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    some = rows.groupBy("vector", F.pmod(F.xxhash64("vec_id"), F.lit(parts)).alias("part")).agg(F.slice(F.sort_array(F.collect_list("vec_id")), 1, keep).alias("ids"))
-    return some.groupBy("vector").agg(F.slice(F.sort_array(F.flatten(F.collect_list("ids"))), 1, keep).alias("ids"))
+    some = rows.groupBy("vector", F.pmod(F.xxhash64("vec_id"), F.lit(parts)).alias("part")).agg(F.collect_list("vec_id").alias("every"))
+    some = some.select("vector", smallest("every"))
+    return some.groupBy("vector").agg(F.flatten(F.collect_list("ids")).alias("every")).select("vector", smallest("every"))
 
 
 def matrix(vectors: pd.Series) -> np.ndarray:

@@ -23,3 +23,13 @@ def test_searches_equal_all_pairs(spark):
             expected |= {(q, n, i, -s) for n, (s, i) in enumerate(best, start=1)}
     for search in (exact_top, approximate_top):
         assert {tuple(x) for x in search(table, F.col("vec_id") % 20 == 0, 5).collect()} == expected
+
+
+def test_repeated_rows_hide_no_neighbour(spark):
+    same, other = [1.0, 2.0], [1.0, 1.0]
+    rows = [(0, same), (0, same), (3, same), (3, same), (5, same), (6, same), (7, other), (8, other)]
+    table = usable(spark.createDataFrame(rows, "vec_id long, v array<double>"), "vec_id", F.col("v"))
+    for search in (exact_top, approximate_top):
+        for k, expected in ((3, [3, 3, 5]), (4, [3, 3, 5, 6]), (5, [3, 3, 5, 6, 7])):
+            found = search(table, F.col("vec_id") == 0, k).orderBy("rank").collect()
+            assert [x.vec_id for x in found] == expected
