@@ -13,6 +13,7 @@ from tokenizers import Tokenizer
 from fundops.llm.bpe import BytePairCodec
 from fundops.llm.mixture import mix_sources
 from fundops.llm.quality import _dictionary
+from fundops.llm.sampling import LONGEST, labelled_sample
 from fundops.llm.secrets import find_secrets, listed, redacted
 from fundops.llm.shards import deal_into_shards
 
@@ -64,3 +65,11 @@ def test_dictionary_takes_from_all_texts():
     kept = [i for i in range(1500) if b"<%04d>" % i in found]
     assert len(kept) >= 170
     assert all(any(low <= i < low + 300 for i in kept) for low in range(0, 1500, 300))
+
+
+def test_long_texts_give_a_passage_to_the_sample(spark):
+    long = "".join(f"{i:05d}" for i in range(LONGEST))
+    rows = spark.createDataFrame([(1, "long", long), (2, "short", "é b"), (3, "short", "")], "doc_id long, label string, text string")
+    (label, passage), *others = labelled_sample(rows, "label", "text", 10, ["doc_id"])
+    assert label == "long" and len(passage) == LONGEST and passage in long
+    assert others == [("short", ""), ("short", "é b")]
