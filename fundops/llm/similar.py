@@ -7,9 +7,10 @@ The join finds every component of linked documents without listing all pairs:
 2. A class whose tokens are nearly all its own cannot link. Each class sends its smallest
    token hashes to the tokens' buckets and hears back how many of them others have too;
    too few rules out any link, whatever the rest of the text (see ``_reach``).
-3. The remaining classes are sorted so that similar ones lie side by side, and cut into
-   bounded groups. Links inside a group are exact; each component of a group goes on
-   with one leader, and leaders are grouped once more by another order.
+3. The remaining classes are dealt into bounded groups of sets that agree in their smallest
+   token under some order. Links inside a group are exact; each component of a group goes on
+   with one leader, and leaders are grouped again by other orders, so that a large group
+   of near copies is one component before the next step.
 4. The matrix of tokens and groups, restricted to tokens that several components share,
    names the pairs of groups that could still link. For such a pair the overlap of each
    document with the other group's token union bounds its similarity; only documents
@@ -35,10 +36,10 @@ from fundops.sources.store import ensure_checkpoint_dir
 #: Tokens in a group at most; a longer document is a group of its own.
 GROUP_TOKENS = 400_000
 #: Postings that a task combines before it sends them on.
-HELD_TOKENS = 2_000_000
+HELD_TOKENS = 1_000_000
 _TILE = 8192
-#: Columns with a set's smallest token under three orders of all tokens: similar sets mostly agree in them.
-_NEAR = ("near1", "near2", "near3")
+#: Columns with a set's smallest token under several orders of all tokens: similar sets mostly agree in them.
+_NEAR = ("near1", "near2", "near3", "near4")
 
 
 def _floor_share(n: np.ndarray, percent: int) -> np.ndarray:
@@ -167,44 +168,25 @@ def _linked(a: list[np.ndarray], b: list[np.ndarray], percent: int) -> np.ndarra
     return 100 * both >= percent * (sizes - both)
 
 
-def _groups(batches: Iterator[pd.DataFrame], most: int) -> Iterator[pd.DataFrame]:
-    """Cuts sorted rows (column ``near`` equal within a group) into groups of bounded size."""
-    held: list[tuple] = []
-    columns, size, near = None, 0, None
-    for x in batches:
-        columns = list(x.columns)
-        at, tokens_at = columns.index("near"), columns.index("tokens")
-        for row in x.itertuples(index=False, name=None):
-            if held and (row[at] != near or len(held) >= most or size + len(row[tokens_at]) > GROUP_TOKENS):
-                yield pd.DataFrame(held, columns=columns)
-                held, size = [], 0
-            held.append(row)
-            near, size = row[at], size + len(row[tokens_at])
-    if held:
-        yield pd.DataFrame(held, columns=columns)
-
-
-def _lead(percent: int, most: int):
-    """Names each set's leader: in each component of its group, the set with the most links."""
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for g in _groups(batches, most):
-            label = np.arange(len(g))
-            if len(g) > 1:
-                links = _linked(list(g.tokens), list(g.tokens), percent)
-                while True:
-                    low = np.where(links, label[None, :], len(g)).min(axis=1)
-                    low = low[low]
-                    if (low == label).all():
-                        break
-                    label = low
-                weight = links.sum(axis=1)
-                best = {}
-                for i in np.argsort(-weight, kind="stable").tolist():
-                    best.setdefault(int(label[i]), i)
-                label = np.array([best[int(x)] for x in label])
-            ids = g.set_id.to_numpy()
-            yield pd.DataFrame({"set_id": ids, "leader": ids[label]})
+def _lead(percent: int):
+    """Names the leader of each set of a group that has another one: in each component, the set with the most links."""
+
+    def run(g: pd.DataFrame) -> pd.DataFrame:
+        label = np.arange(len(g))
+        links = _linked(list(g.tokens), list(g.tokens), percent)
+        while True:
+            low = np.where(links, label[None, :], len(g)).min(axis=1)
+            low = low[low]
+            if (low == label).all():
+                break
+            label = low
+        best: dict[int, int] = {}
+        for i in np.argsort(-links.sum(axis=1), kind="stable").tolist():
+            best.setdefault(int(label[i]), i)
+        label = np.array([best[int(x)] for x in label])
+        ids = g.set_id.to_numpy()
+        led = label != np.arange(len(g))
+        return pd.DataFrame({"set_id": ids[led], "leader": ids[label[led]]})
 
     return run
 
@@ -221,20 +203,38 @@ def _load(width: int):
     return run
 
 
-def _side_by_side(sets: DataFrame, near: str) -> DataFrame:
-    """Sorts sets by one of the ``_NEAR`` columns, so that similar ones mostly lie together."""
-    parts = int(sets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return sets.withColumn("near", F.col(near)).drop(*_NEAR).repartitionByRange(parts, "near", "set_id").sortWithinPartitions("near", "set_id")
+def _divided(sets: DataFrame, key: str, most: int) -> DataFrame:
+    """Gives each set a ``part`` of its key, so that a part has about ``most`` sets and GROUP_TOKENS tokens at most."""
+    crowd = sets.groupBy(key).agg(F.ceil(F.greatest(F.count("*") / most, F.sum("n") / GROUP_TOKENS)).alias("parts"), F.count("*").alias("crowd"))
+    return sets.join(crowd, key).withColumn("part", F.pmod(F.xxhash64("set_id"), "parts")).drop("parts")
 
 
-def _pack(most: int):
-    """One row for each group of documents that may still link with others."""
+def _leaders(sets: DataFrame, percent: int, most: int) -> DataFrame:
+    """Each set's component after grouping by one order after another: ``set_id`` and ``component``.
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for g in _groups(batches, most):
-            yield pd.DataFrame({"group": [g.set_id.iloc[0]], "ids": [g.set_id.to_numpy()], "components": [g.component.to_numpy()], "sizes": [[len(t) for t in g.tokens]], "tokens": [np.concatenate(list(g.tokens))]})
+    Sets are compared with those that agree with them in the order's column.
+    """
+    component = sets.select("set_id", F.col("set_id").alias("component"))
+    heads = sets.select("set_id", F.size("tokens").alias("n"), *_NEAR)
+    for near in _NEAR[1:]:
+        places = _divided(heads, near, most).where("crowd > 1").select("set_id", near, "part")
+        led = sets.select("set_id", "tokens").join(places, "set_id").groupBy(near, "part").applyInPandas(_lead(percent), "set_id long, leader long").checkpoint()
+        heads = heads.join(led, "set_id", "left_anti")
+        component = component.join(led.withColumnRenamed("set_id", "component"), "component", "left").select("set_id", F.coalesce("leader", "component").alias("component"))
+    return component
 
-    return run
+
+def _places(sets: DataFrame, most: int) -> DataFrame:
+    """A ``group`` for each set, shared with the largest crowd that agrees with it in one of the orders."""
+    ways = F.posexplode(F.array(*_NEAR)).alias("way", "near")
+    ways = sets.select("set_id", F.size("tokens").alias("n"), ways).withColumn("key", F.xxhash64("way", "near"))
+    largest = _divided(ways, "key", most).groupBy("set_id").agg(F.max(F.struct("crowd", "key", "part")).alias("x"))
+    return largest.select("set_id", F.xxhash64("x.key", "x.part").alias("group"))
+
+
+def _pack(key: tuple, g: pd.DataFrame) -> pd.DataFrame:
+    """One row for a group of sets that may still link with others."""
+    return pd.DataFrame({"group": [key[0]], "ids": [g.set_id.to_numpy()], "components": [g.component.to_numpy()], "sizes": [[len(t) for t in g.tokens]], "tokens": [np.concatenate(list(g.tokens))]})
 
 
 def _open(percent: int):
@@ -272,26 +272,30 @@ def _late_links(sets: DataFrame, percent: int, most: int) -> DataFrame:
         .agg(F.first("n").alias("n"), F.sort_array(F.collect_list(F.struct("times", "token"))).alias("shared"))
         .withColumn("spare", F.size("shared") - F.ceil(F.col("n") * percent / F.lit(100)).cast("int") + 1)
         .where("spare > 0")
-        .select("set_id", F.expr("transform(slice(shared, 1, spare), x -> x.token)").alias("probe"))
+        .select("set_id", "n", F.expr("transform(slice(shared, 1, spare), x -> x.token)").alias("probe"))
         .checkpoint()
     )
+    open_sets = sets.join(ordered.select("set_id"), "set_id", "left_semi").checkpoint()
     groups = (
-        _side_by_side(sets.join(ordered.select("set_id"), "set_id", "left_semi"), "near1")
-        .mapInPandas(_pack(most), "group long, ids array<long>, components array<long>, sizes array<long>, tokens array<long>")
+        open_sets.join(_places(open_sets, most), "set_id")
+        .select("group", "set_id", "component", "tokens")
+        .groupBy("group")
+        .applyInPandas(_pack, "group long, ids array<long>, components array<long>, sizes array<long>, tokens array<long>")
         .checkpoint()
     )
     home = groups.select("group", F.explode(F.arrays_zip("ids", "components")).alias("x")).select("group", F.col("x.ids").alias("set_id"), F.col("x.components").alias("component"))
     matrix = (
         ordered.join(home, "set_id")
-        .select("group", "component", F.explode("probe").alias("token"))
+        .select("group", "component", "n", F.explode("probe").alias("token"))
         .groupBy("token", "group")
-        .agg(F.min("component").alias("low"), F.max("component").alias("high"))
+        .agg(F.min("component").alias("low"), F.max("component").alias("high"), F.min("n").alias("least"), F.max("n").alias("most"))
     )
-    other = matrix.select("token", F.col("group").alias("group2"), F.col("low").alias("low2"), F.col("high").alias("high2"))
+    other = matrix.select("token", *[F.col(c).alias(c + "2") for c in ("group", "low", "high", "least", "most")])
     pairs = (
         matrix.join(other, "token")
         # a group is also compared with itself: sets of several components may share it
         .where("group <= group2 and not (low = high and low2 = high2 and low = low2)")
+        .where(f"100 * most >= {percent} * least2 and 100 * most2 >= {percent} * least")
         .select("group", "group2")
         .distinct()
     )
@@ -336,13 +340,9 @@ def similar_components(docs: DataFrame, percent: int = 80, width: int = 5, group
     chosen = slim.where("n_shingles > 0").join(hopeful, "set_id").groupBy("set_id").agg(F.min(F.struct("doc_id", "text_key")).alias("x")).select(F.col("x.doc_id").alias("id"), F.col("x.text_key").alias("key"))
     texts = docs.join(chosen, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_key") == F.col("key")), "left_semi")
 
-    sets = texts.select("text").mapInPandas(_load(width), "set_id long, tokens array<long>, near1 long, near2 long, near3 long").dropDuplicates(["set_id"]).checkpoint()
+    sets = texts.select("text").mapInPandas(_load(width), "set_id long, tokens array<long>, " + ", ".join(f"{near} long" for near in _NEAR)).dropDuplicates(["set_id"]).checkpoint()
 
-    lead = _lead(percent, group_docs)
-    first = _side_by_side(sets, "near2").mapInPandas(lead, "set_id long, leader long").checkpoint()
-    leaders = sets.join(first.select(F.col("leader").alias("set_id")).distinct(), "set_id", "left_semi")
-    second = _side_by_side(leaders, "near3").mapInPandas(lead, "set_id long, leader long").select(F.col("set_id").alias("leader"), F.col("leader").alias("component"))
-    member = first.join(second, "leader").select("set_id", "component").checkpoint()
+    member = _leaders(sets, percent, group_docs).checkpoint()
 
     late = connected_components(_late_links(sets.join(member, "set_id"), percent, group_docs))
     classes = member.join(late.select(F.col("node").alias("component"), F.col("component").alias("root")), "component", "left").select("set_id", F.coalesce("root", "component").alias("class"))
