@@ -16,6 +16,7 @@ import json
 import struct
 import unicodedata
 from collections.abc import Iterator
+from functools import lru_cache
 
 import ahocorasick
 import numpy as np
@@ -23,6 +24,7 @@ import pandas as pd
 import regex
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 #: Stands for the end-of-word mark inside a word; no byte letter has this code.
 _END = "\x00"
@@ -31,7 +33,7 @@ _NEVER = 1 << 60
 #: White space as Unicode defines it.
 _SPACE = r"\t-\r\x20\x85\xa0  -     　"
 #: Words and token pairs that a task remembers.
-_REMEMBERED = 150_000
+_REMEMBERED = 50_000
 #: Texts whose ids a task hands over at once.
 _HANDED = 500
 
@@ -43,6 +45,18 @@ def _byte_letters() -> list[str]:
     return [chr(b if b in plain else next(spare)) for b in range(256)]
 
 
+@lru_cache(maxsize=1)
+def _unassigned() -> regex.Pattern:
+    """Finds characters that Python's own tables do not know yet."""
+    edges, before = [], False
+    for code in range(0x110001):
+        unknown = code < 0x110000 and unicodedata.category(chr(code)) == "Cn"
+        if unknown != before:
+            edges.append(code)
+        before = unknown
+    return regex.compile("[" + "".join(f"\\U{a:08x}-\\U{b - 1:08x}" for a, b in zip(edges[::2], edges[1::2])) + "]")
+
+
 class BytePairCodec:
     """Encodes texts to token ids and decodes them again.
 
@@ -70,6 +84,8 @@ class BytePairCodec:
         pattern = file["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
         self._words = regex.compile(pattern.replace(r"[^\s", "[^" + _SPACE)).findall
         self._letters = str.maketrans({chr(b): c for b, c in enumerate(_byte_letters())})
+        # the text steps for characters newer than Python's tables; the model is left out
+        self._library = Tokenizer.from_str(json.dumps({**file, "added_tokens": [], "model": {"type": "BPE", "vocab": {}, "merges": []}, "post_processor": None}))
         self._find = ahocorasick.Automaton()
         for token, i in ids.items():
             self._find.add_word(token, i)
@@ -127,7 +143,10 @@ class BytePairCodec:
         return known
 
     def _encode_word(self, word: str) -> bytes:
-        text = word.encode("utf-8", "replace").decode("latin-1").translate(self._letters) + _END
+        return self._encode_letters(word.encode("utf-8", "replace").decode("latin-1").translate(self._letters))
+
+    def _encode_letters(self, word: str) -> bytes:
+        text = word + _END
         length, may_follow = self._length, self._may_follow
         starts: list[list[int]] = [[] for _ in text]
         for end, token in self._find.iter(text):
@@ -156,6 +175,9 @@ class BytePairCodec:
         return b"".join([*out, self._encode_plain(text[begin:])])
 
     def _encode_plain(self, text: str) -> bytes:
+        if not text.isascii() and _unassigned().search(text):
+            words = self._library.pre_tokenizer.pre_tokenize_str(self._library.normalizer.normalize_str(text))
+            return b"".join([self._encode_letters(word) for word, _ in words])
         # letter by letter, a capital sigma has one small form wherever it stands
         text = unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()
         known, out = self._known, []
@@ -174,6 +196,10 @@ class BytePairCodec:
         return " ".join([pool[offsets[i] : offsets[i + 1]] for i in np.frombuffer(ids, dtype="<u4").tolist()])
 
 
+#: A worker process builds the codec once for all its tasks.
+_codec = lru_cache(maxsize=1)(BytePairCodec)
+
+
 class BytePairEncoder:
     """Columns that encode texts on Spark; the file is read once and sent to the tasks (about 2 MB)."""
 
@@ -187,7 +213,7 @@ class BytePairEncoder:
 
         @F.pandas_udf("n_tokens long, ids_sha256 string, decoded_sha256 string")
         def run(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-            codec = BytePairCodec(spec.value)
+            codec = _codec(spec.value)
             for texts in batches:
                 rows = []
                 for text in texts:
@@ -203,7 +229,7 @@ class BytePairEncoder:
 
         @F.pandas_udf("array<int>")
         def run(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-            codec = BytePairCodec(spec.value)
+            codec = _codec(spec.value)
             for texts in batches:
                 for i in range(0, len(texts), _HANDED):
                     yield pd.Series([np.frombuffer(codec.encode(text), dtype="<i4") for text in texts.iloc[i : i + _HANDED]])

@@ -18,7 +18,7 @@ _WORDS = regex.compile(r"\p{L}[\p{L}\p{M}]*").findall
 #: The longest letter group for unseen words.
 _LONGEST = 5
 #: Words that a task remembers.
-_REMEMBERED = 500_000
+_REMEMBERED = 100_000
 
 
 def _groups(word: str, n: int) -> list[str]:
@@ -41,27 +41,29 @@ class LanguageModel:
                 for n in range(1, _LONGEST + 1):
                     for group in _groups(word, n):
                         levels[n][language][group] += times
+        # all rows of numbers lie in one array, which takes a third of the memory of separate ones
+        self._rows = np.zeros((0, len(self.languages)), dtype=np.float32)
         self.words, *self.groups = [self._logs(level) for level in levels]
 
-    def _logs(self, level: dict[str, Counter]) -> dict[str, np.ndarray]:
+    def _logs(self, level: dict[str, Counter]) -> dict[str, int]:
         every = sum(level.values(), Counter())
         sizes = np.array([level[x].total() for x in self.languages]) + 0.5 * len(every)
-        logs = {}
-        for key, times in every.items():
-            if times > 1:
-                found = np.log((np.array([level[x][key] for x in self.languages]) + 0.5) / sizes)
-                logs[key] = (found - found.max()).astype(np.float32)
-        return logs
+        keys = [key for key, times in every.items() if times > 1]
+        counts = np.array([[level[x][key] for x in self.languages] for key in keys]).reshape(len(keys), len(self.languages))
+        found = np.log((counts + 0.5) / sizes)
+        first = len(self._rows)
+        self._rows = np.concatenate([self._rows, (found - found.max(axis=1, initial=-np.inf, keepdims=True)).astype(np.float32)])
+        return {key: first + i for i, key in enumerate(keys)}
 
     def word(self, word: str) -> np.ndarray:
         """Log likelihoods of a word; an unseen one gets the mean of its longest known letter groups."""
-        known = self.words.get(word)
+        if word in self.words:
+            return self._rows[self.words[word]]
         for n in range(_LONGEST, 0, -1):
-            if known is not None:
-                return known
             found = [x for x in map(self.groups[n - 1].get, _groups(word, n)) if x is not None]
-            known = np.mean(found, axis=0) if found else None
-        return np.zeros(len(self.languages), dtype=np.float32) if known is None else known
+            if found:
+                return self._rows[found].mean(axis=0)
+        return np.zeros(len(self.languages), dtype=np.float32)
 
 
 class _Remembered(dict):
