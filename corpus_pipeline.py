@@ -24,29 +24,34 @@ LEAST_SCORE = 0.5
 
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents without letters, and those that no known language explains."""
-    found = docs.withColumn("found", language_detector(docs).predict("text"))
-    return found.where(F.col("found.score") >= LEAST_SCORE).select(*docs.columns)
+    """Drop documents without letters (missing and empty texts too), and those that no known language explains."""
+    return docs.where(language_detector(docs).predict("text").getField("score") >= LEAST_SCORE)
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document of each group of near copies."""
+    """Keep one document of each group of near copies; documents without words all stay."""
     return one_of_each(docs)
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Replace secrets by a mark; the documents stay."""
-    clean = find_secrets(docs).withColumn("text", redacted(F.col("text"), F.col("secrets")))
-    return clean.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+    """Replace secrets by a mark; the documents stay, and a missing text stays missing."""
+    given = docs.select(F.struct("*").alias("given"), "text")
+    clean = find_secrets(given).withColumn("text", redacted(F.col("text"), F.col("secrets")))
+    changed = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
+    return clean.select(*[changed.get(name, F.col("given")[name]).alias(name) for name in docs.columns])
 
 
 def mixed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Repeat documents of small sources, up to twice, until the sources have their target weights."""
-    return mix_sources(docs, "source", word_count("text"), ["doc_id", "text"], max_repeats=2.0).rows.select(*docs.columns)
+    """Repeat documents of small sources, up to twice, until the sources have their target weights.
+
+    Documents without a source are a source of their own; every document stays at least once.
+    """
+    given = docs.select(F.struct("*").alias("given"), "doc_id", "source", "text")
+    return mix_sources(given, "source", word_count("text"), ["doc_id", "text"], max_repeats=2.0).rows.select("given.*")
 
 
 def encoded(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The token ids of each document."""
+    """The token ids of each document; none for a missing or empty text."""
     return docs.select("doc_id", "lang", "source", BytePairEncoder(spark, vocabulary_path()).ids("text").alias("ids"))
 
 
