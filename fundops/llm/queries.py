@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundops.llm.bpe import BytePairEncoder
+from fundops.llm.divergence import source_divergence
 from fundops.llm.language import LanguageDetector
+from fundops.llm.lines import without_repeated_lines
 from fundops.llm.mixture import mix_sources
 from fundops.llm.multi_index import approximate_top
 from fundops.llm.ngrams import score_texts
@@ -19,6 +21,7 @@ from fundops.llm.secrets import find_secrets, listed
 from fundops.llm.shards import deal_into_shards
 from fundops.llm.similar import similar_components
 from fundops.llm.vectors import usable
+from fundops.llm.whitening import whiten
 
 #: The vocabulary for encoding: a file in the folder that TOKENIZER_DIR names.
 VOCABULARY = "word_bpe_49k.json"
@@ -114,3 +117,21 @@ def document_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's log10 probability under a model of the other nine tenths' n-grams, and under single words."""
     docs = table(spark, data_dir, "documents").select("doc_id", "text", (fold("doc_id", 10) != 0).alias("learn"))
     return score_texts(docs).withColumn("held_out", ~F.col("learn")).select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Up to 32 uncorrelated components of every vector, in 64ths rounded down; a million is added to keep entries positive."""
+    finite = ~F.exists("embedding", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
+    steps = F.transform(F.col("embedding").cast("array<double>"), lambda x: F.floor(x * 64) + 1_000_000)
+    return whiten(table(spark, data_dir, "embeddings").where(finite).select("vec_id", steps.alias("vector")), components=32)
+
+
+def divergent_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each source's words differ from those of the other sources of its language, and its most overused terms."""
+    return source_divergence(table(spark, data_dir, "documents"))
+
+
+def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's lines, how many of them earlier documents have, and a digest of the rest."""
+    rows = without_repeated_lines(table(spark, data_dir, "documents").select("doc_id", "text"))
+    return rows.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
