@@ -14,6 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -29,6 +30,13 @@ _BLOCK = 100_000
 UNIT, ADDED = 1_000_000_000, 5
 
 
+def _collapse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Equal rows of a batch become one with their number, so that a text with very many copies is moved a few times only."""
+    for batch in batches:
+        equal = pa.Table.from_batches([batch]).group_by(["lang", "source", "text"], use_threads=False)
+        yield from equal.aggregate([([], "count_all")]).rename_columns(["lang", "source", "text", "n"]).to_batches()
+
+
 def _count_terms(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Occurrences of each term, and documents that hold it, by language and source."""
     held: dict[tuple, list[int]] = {}
@@ -128,11 +136,13 @@ def source_divergence(docs: DataFrame, least_docs: int = 30, terms_kept: int = 5
     """
     ensure_checkpoint_dir(docs.sparkSession)
     filled = docs.select(*[F.coalesce(F.col(c), F.lit("")).alias(c) for c in ("lang", "source", "text")])
-    copies = filled.groupBy("lang", "text", "source").agg(F.count("*").alias("n"))
-    texts = copies.groupBy("lang", "text").agg(F.collect_list(F.struct("source", "n")).alias("copies"))
+    # texts, and later terms, are moved once: both groupings that follow find them in place
+    copies = filled.mapInArrow(_collapse, "lang string, source string, text string, n long").repartition("lang", "text")
+    texts = copies.groupBy("lang", "text", "source").agg(F.sum("n").alias("n")).groupBy("lang", "text").agg(F.collect_list(F.struct("source", "n")).alias("copies"))
     counted = texts.mapInPandas(_count_terms, "lang string, source string, term string, docs long, times long")
     terms = (
-        counted.groupBy("lang", "term", "source")
+        counted.repartition("lang", "term")
+        .groupBy("lang", "term", "source")
         .agg(F.sum("docs").alias("docs"), F.sum("times").alias("times"))
         .groupBy("lang", "term")
         .agg(F.sum("docs").alias("docs"), F.collect_list(F.struct("source", "times")).alias("sources"))
