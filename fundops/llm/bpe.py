@@ -196,8 +196,10 @@ class BytePairCodec:
         return " ".join([pool[offsets[i] : offsets[i + 1]] for i in np.frombuffer(ids, dtype="<u4").tolist()])
 
 
-#: A worker process builds the codec once for all its tasks.
-_codec = lru_cache(maxsize=1)(BytePairCodec)
+@lru_cache(maxsize=1)
+def _codec(spec: str) -> BytePairCodec:
+    """The codec of a worker process, built once for all its tasks."""
+    return BytePairCodec(spec)
 
 
 class BytePairEncoder:

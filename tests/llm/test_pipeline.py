@@ -7,7 +7,9 @@ from collections import Counter
 import pytest
 
 import corpus_pipeline as pipeline
+from fundops.llm.bpe import BytePairEncoder
 from fundops.llm.language import LanguageDetector, LanguageModel
+from fundops.llm.queries import vocabulary_path
 
 ENGLISH = "the cat and the dog were in the house when it began to rain and they had to stay there for the night"
 GERMAN = "die Katze und der Hund waren im Haus als es zu regnen begann und sie mussten dort die Nacht bleiben"
@@ -52,6 +54,13 @@ def test_mixing_keeps_every_document(spark, docs):
     assert set(found) == set(range(18)) and max(found.values()) <= 2
 
 
+def test_encoded_documents_have_the_ids_of_their_texts(spark, docs):
+    rows = {r.doc_id: r.ids for r in pipeline.encoded(spark, docs, "").collect()}
+    assert len(rows) == docs.count() and rows[12] == rows[13] == [] and rows[0] == rows[15] and len(rows[17]) == 5000
+    digests = docs.select("doc_id", BytePairEncoder(spark, vocabulary_path()).digests("text").alias("x"))
+    assert {r.doc_id: r.x.n_tokens for r in digests.collect()} == {i: len(ids) for i, ids in rows.items()}
+
+
 def test_detector_tells_languages_apart(spark):
     detector = LanguageDetector(spark, LanguageModel([("en", ENGLISH), ("en", ENGLISH), ("de", GERMAN), ("de", GERMAN)]))
     texts = [("the dog and the rain", "en"), ("der Hund und die Nacht", "de"), ("housing", "en"), (None, "und"), ("", "und"), ("12 !", "und")]
