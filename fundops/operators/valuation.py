@@ -9,7 +9,7 @@ from pyspark.sql.window import Window
 from fundops import settings
 from fundops.functions.numbering import descending_value_bucket, number_within_groups
 from fundops.functions.numeric import exact_sum, round_half_away, sql_round, strict_sum
-from fundops.operators.pricing import attach_rate
+from fundops.operators.pricing import attach_rate, daily_price, scrubbed_prices
 
 NAV_COLUMNS = ["nav_date", "pool_id", "gross_asset_value_cad", "liabilities_cad", "nav_cad",
                "units_outstanding", "unit_price"]
@@ -62,10 +62,28 @@ def pool_nav(
     holds stored NAVs, of which the one on the business day before the first
     valued day is the fee base of that day.
     """
-    values = position_values(internal, scrubbed, security, rates).withColumn("has_pos", F.lit(True))
-    cash_last = cash.groupBy("feed_date", "pool_id").agg(
+    return nav_of_values(position_values(internal, scrubbed, security, rates), cash, pools, allocation, calendar, days, seed)
+
+
+def closing_cash(cash: DataFrame) -> DataFrame:
+    """The closing balance of each feed_date and pool: that of the highest-id ledger row."""
+    return cash.groupBy("feed_date", "pool_id").agg(
         F.max_by("closing_cash", "id").alias("cash"), F.lit(True).alias("has_cash")
     )
+
+
+def nav_of_values(
+    values: DataFrame,
+    cash: DataFrame,
+    pools: DataFrame,
+    allocation: DataFrame,
+    calendar: DataFrame,
+    days: DataFrame | None = None,
+    seed: DataFrame | None = None,
+) -> DataFrame:
+    """The NAV of :func:`pool_nav` from given position values (feed_date, pool_id, pos_value)."""
+    values = values.withColumn("has_pos", F.lit(True))
+    cash_last = closing_cash(cash)
     valued = calendar if days is None else calendar.join(days, "cal_date", "left_semi")
     grid = pools.select("pool_id", "mgmt_fee_bps", F.explode(calendar_array(valued).scalar()).alias("feed_date"))
     prior = calendar.select(F.col("cal_date").alias("feed_date"), "prior_date")
@@ -120,6 +138,108 @@ def pool_nav(
     )
 
 
+def nav_movement(internal: DataFrame, cash: DataFrame, scrubbed: DataFrame, security: DataFrame, rates: DataFrame,
+                 nav: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Each pool's NAV change since the prior business day, split into five effects.
+
+    A day's holdings are valued three ways in one pass: at their own day's prices and
+    rates, at the next day's prices, and at the next day's prices and rates. The steps
+    between these values are the effects of prices and of exchange rates; what then
+    remains up to the next day's own value comes from holdings bought and sold. Cash and
+    fee make up the rest. An effect with a NULL term is NULL.
+    """
+    steps = calendar.select(F.col("cal_date").alias("day"), "prior_date", "next_date")
+    # each price serves the holdings of its own day and, as the next price, those of the day before
+    own = F.struct(F.col("price_day").alias("feed_date"), F.col("scrubbed_price").alias("price"), F.lit(None).cast("double").alias("next_price"))
+    ahead = F.struct(F.col("prior_date").alias("feed_date"), F.lit(None).cast("double").alias("price"), F.col("scrubbed_price").alias("next_price"))
+    prices = (
+        scrubbed.join(steps.select(F.col("day").alias("price_day"), "prior_date"), "price_day")
+        .select("security_id", F.inline(F.array(own, ahead)))
+        .groupBy("feed_date", "security_id").agg(F.max("price").alias("price"), F.max("next_price").alias("next_price"))
+    )
+    held = (
+        internal.select("feed_date", "pool_id", "security_id", "quantity", "cost_basis_local")
+        .join(steps.select(F.col("day").alias("feed_date"), "next_date"), "feed_date")
+        .join(prices, ["feed_date", "security_id"], "left")
+    )
+    held = attach_rate(held, security, rates, "feed_date").withColumnRenamed("fx_rate", "rate")
+    held = attach_rate(held, security, rates, "next_date").withColumnRenamed("fx_rate", "next_rate")
+    now = F.col("quantity") * F.coalesce("price", "cost_basis_local")
+    later = F.col("quantity") * F.coalesce("next_price", "cost_basis_local")
+    values = held.groupBy("feed_date", "pool_id").agg(
+        strict_sum(now * F.col("rate")).alias("value"),
+        strict_sum(later * F.col("rate")).alias("at_prices"),
+        strict_sum(later * F.col("next_rate")).alias("at_rates"),
+        F.lit(True).alias("has_pos"),
+    )
+    keyed = nav.withColumnRenamed("nav_date", "feed_date")
+    rows = keyed.join(values, ["feed_date", "pool_id"], "left").join(closing_cash(cash), ["feed_date", "pool_id"], "left")
+    if_any = lambda flag, c: F.when(F.col(flag), F.col(c)).otherwise(F.lit(0.0)).alias(c)
+    rows = rows.select(
+        F.col("feed_date").alias("nav_date"), "pool_id", F.col("nav_cad").alias("nav"), F.col("liabilities_cad").alias("fee"),
+        if_any("has_cash", "cash"), *[if_any("has_pos", c) for c in ("value", "at_prices", "at_rates")],
+    )
+    before = rows.join(steps.select(F.col("day").alias("nav_date"), "next_date"), "nav_date").where("next_date IS NOT NULL")
+    before = before.select(F.col("next_date").alias("nav_date"), "pool_id", *[F.col(c).alias("prior_" + c) for c in rows.columns[2:]])
+    change = lambda a, b, name: round_half_away(F.col(a) - F.col(b), 2).alias(name)
+    return rows.join(before, ["nav_date", "pool_id"]).select(
+        "nav_date", "pool_id",
+        change("nav", "prior_nav", "nav_change"),
+        change("prior_at_prices", "prior_value", "price_effect"),
+        change("prior_at_rates", "prior_at_prices", "fx_effect"),
+        change("value", "prior_at_rates", "holdings_effect"),
+        change("cash", "prior_cash", "cash_effect"),
+        change("prior_fee", "fee", "fee_effect"),
+    )
+
+
+def restatement_impact(internal: DataFrame, cash: DataFrame, price: DataFrame, corrected: DataFrame, daily: DataFrame,
+                       scrubbed: DataFrame, security: DataFrame, rates: DataFrame, pools: DataFrame,
+                       allocation: DataFrame, calendar: DataFrame) -> DataFrame:
+    """How corrected price files would move NAV, unit price and client holdings, without booking them.
+
+    ``corrected`` replaces all rows of ``price`` on each feed_date it holds. Only securities
+    whose daily price differs on such a date are scrubbed again; every position is then
+    valued at both prices in one pass. Returns a row per pool and business day from the
+    first corrected date on, changed or not.
+    """
+    dates = corrected.select("feed_date").distinct()
+    restated = daily_price(corrected)
+    first = daily.join(F.broadcast(dates), "feed_date", "left_semi").select("feed_date", "security_id", F.col("avg_price").alias("first_price"))
+    changed = (
+        first.join(restated, ["feed_date", "security_id"], "full_outer")
+        .where(~F.col("first_price").eqNullSafe(F.col("avg_price"))).select("security_id").distinct()
+    )
+    again = price.join(F.broadcast(dates), "feed_date", "left_anti").unionByName(corrected.select(*price.columns))
+    walked = scrubbed_prices(daily_price(again.join(changed, "security_id", "left_semi")), calendar)
+    both = (
+        scrubbed.join(changed.withColumn("changed", F.lit(True)), "security_id", "left")
+        .select("price_day", "security_id", "scrubbed_price", "changed")
+        .join(walked.select("price_day", "security_id", F.col("scrubbed_price").alias("new_price"), F.lit(True).alias("walked")), ["price_day", "security_id"], "full_outer")
+        .select(F.col("price_day").alias("feed_date"), "security_id", "scrubbed_price",
+                F.when(F.coalesce("changed", "walked"), F.col("new_price")).otherwise(F.col("scrubbed_price")).alias("new_price"))
+    )
+    held = internal.select("feed_date", "pool_id", "security_id", "quantity", "cost_basis_local").join(both, ["feed_date", "security_id"], "left")
+    held = attach_rate(held, security, rates, "feed_date")
+    value = lambda c: strict_sum(F.col("quantity") * F.coalesce(c, "cost_basis_local") * F.col("fx_rate"))
+    # kept, as both valuations read it
+    values = held.groupBy("feed_date", "pool_id").agg(value("scrubbed_price").alias("old"), value("new_price").alias("new")).checkpoint()
+    navs = [nav_of_values(values.select("feed_date", "pool_id", F.col(c).alias("pos_value")), cash, pools, allocation, calendar) for c in ("old", "new")]
+    since = dates.agg(F.min("feed_date")).scalar()
+    old, new = [n.where(F.col("nav_date") >= since) for n in navs]
+    new = new.select("nav_date", "pool_id", F.col("nav_cad").alias("restated_nav_cad"), F.col("unit_price").alias("restated_unit_price"))
+    out = old.join(new, ["nav_date", "pool_id"]).select("nav_date", "pool_id", "nav_cad", "restated_nav_cad", "unit_price", "restated_unit_price").checkpoint()
+    moved = out.where(~F.col("unit_price").eqNullSafe(F.col("restated_unit_price")))
+    holding = lambda c: round_half_away(F.col("units_held") * F.col(c), 2)
+    differs = ~holding("unit_price").eqNullSafe(holding("restated_unit_price"))
+    clients = allocation.join(moved, "pool_id").groupBy("nav_date", "pool_id").agg(F.count_if(differs).alias("holdings_changed"))
+    return out.join(clients, ["nav_date", "pool_id"], "left").select(
+        "nav_date", "pool_id", "nav_cad", "restated_nav_cad",
+        round_half_away(F.col("restated_nav_cad") - F.col("nav_cad"), 2).alias("nav_diff_cad"),
+        "unit_price", "restated_unit_price", F.coalesce("holdings_changed", F.lit(0)).cast("long").alias("holdings_changed"),
+    )
+
+
 def client_holdings(allocation: DataFrame, nav: DataFrame, calendar: DataFrame) -> DataFrame:
     """Every allocation row valued on every business day at that day's rounded unit price."""
     days = calendar_array(calendar).scalar()

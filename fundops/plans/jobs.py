@@ -51,6 +51,9 @@ def scrubbed_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # -- reconciliation ----------------------------------------------------------
 
+#: Breaks of all delivered days; those of closed days, with their triage, are in recon_exception.
+ALL_BREAKS = "recon_all_days"
+
 BREAK_COLUMNS = ["break_id", "run_date", "pool_id", "security_id", "break_type", "internal_qty", "custodian_qty",
                  "qty_diff", "mv_impact_cad", "severity", "status"]
 
@@ -58,8 +61,14 @@ BREAK_COLUMNS = ["break_id", "run_date", "pool_id", "security_id", "break_type",
 def position_reconciliation_run(spark: SparkSession, data_dir: str) -> DataFrame:
     b = book(spark, data_dir)
     st = store_for(spark, data_dir)
-    st.replace_days("recon_exception", b.breaks, "run_date", days=b.calendar.select(F.col("cal_date").alias("run_date")))
-    return st.read_days("recon_exception", b.breaks.schema, "run_date").select(*BREAK_COLUMNS)
+    st.replace_days(ALL_BREAKS, b.breaks, "run_date", days=_book_days(b))
+    return st.read_days(ALL_BREAKS, b.breaks.schema, "run_date").select(*BREAK_COLUMNS)
+
+
+def _book_days(b: Book) -> DataFrame:
+    """Business days and all others on which a position feed has rows."""
+    feeds = b.t.fact_position_internal.select("feed_date").union(b.t.fact_position_custodian.select("feed_date"))
+    return b.calendar.select(F.col("cal_date").alias("run_date")).union(feeds.distinct()).distinct()
 
 
 def _run_days(b: Book, col: str) -> DataFrame:
@@ -100,8 +109,9 @@ DQ_COLUMNS = quality.RESULT_COLUMNS
 def dq_check_run(spark: SparkSession, data_dir: str) -> DataFrame:
     b = book(spark, data_dir)
     st = store_for(spark, data_dir)
-    st.replace_days("dq_result", b.dq, "run_date", days=_run_days(b, "run_date"))
-    return st.read_days("dq_result", b.dq.schema, "run_date")
+    # kept apart from the checks of closed days, which cover accepted deliveries only
+    st.replace_days("dq_all_days", b.dq, "run_date", days=_run_days(b, "run_date"))
+    return st.read_days("dq_all_days", b.dq.schema, "run_date")
 
 
 def dq_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -188,6 +198,21 @@ def nav_tieout(spark: SparkSession, data_dir: str) -> DataFrame:
     return valuation.nav_tieout(b.nav, b.holdings)
 
 
+def nav_movement_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each pool's daily NAV change by prices, exchange rates, holdings, cash and fee."""
+    b = book(spark, data_dir)
+    return valuation.nav_movement(b.t.fact_position_internal, b.t.fact_cash, b.scrubbed, b.t.dim_security, b.rates, b.nav, b.calendar)
+
+
+def restatement_impact(spark: SparkSession, data_dir: str, corrected: DataFrame | None = None) -> DataFrame:
+    """What corrected prices (default: the redelivered price files) would change; nothing is booked."""
+    b = book(spark, data_dir)
+    return valuation.restatement_impact(
+        b.t.fact_position_internal, b.t.fact_cash, b.t.fact_price, b.t.price_redelivery if corrected is None else corrected,
+        b.daily, b.scrubbed, b.t.dim_security, b.rates, b.t.dim_pool, b.t.client_allocation, b.calendar,
+    )
+
+
 # -- triage ------------------------------------------------------------------
 
 
@@ -215,13 +240,13 @@ def triaged_breaks(breaks: DataFrame, triage_rows: DataFrame) -> DataFrame:
     )
 
 
-def write_triage(store: Store, breaks: DataFrame, triage_rows: DataFrame, days: DataFrame) -> DataFrame:
+def write_triage(store: Store, table: str, breaks: DataFrame, triage_rows: DataFrame, days: DataFrame) -> DataFrame:
     """Write the triage fields onto the stored breaks by break_id (status unchanged)."""
     updated = triaged_breaks(breaks, triage_rows)
     # stage the update as a checkpoint: the store's own rows are read while being replaced
     staged = updated.checkpoint(eager=True)
-    store.replace_days("recon_exception", staged, "run_date", days=days)
-    return store.read_days("recon_exception", updated.schema, "run_date")
+    store.replace_days(table, staged, "run_date", days=days)
+    return store.read_days(table, updated.schema, "run_date")
 
 
 def rule_triage(b: Book, breaks: DataFrame) -> DataFrame:
@@ -236,10 +261,10 @@ def break_triage_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Triage every stored break by the rules and write the fields onto the stored breaks."""
     b = book(spark, data_dir)
     st = store_for(spark, data_dir)
-    days = _run_days(b, "run_date")
-    st.replace_days("recon_exception", b.breaks, "run_date", days=days)
-    stored = st.read_days("recon_exception", b.breaks.schema, "run_date")
-    final = write_triage(st, stored, rule_triage(b, stored), days)
+    days = _book_days(b)
+    st.replace_days(ALL_BREAKS, b.breaks, "run_date", days=days)
+    stored = st.read_days(ALL_BREAKS, b.breaks.schema, "run_date")
+    final = write_triage(st, ALL_BREAKS, stored, rule_triage(b, stored), days)
     return final.select(
         "break_id", "run_date", F.col("ai_root_cause").alias("root_cause"), F.col("ai_owner_team").alias("owner_team"),
         F.col("ai_priority").alias("priority"), F.col("ai_resolution_note").alias("resolution_note"),
@@ -268,6 +293,22 @@ def position_rollforward(spark: SparkSession, data_dir: str) -> DataFrame:
     return books.position_rollforward(b.t.fact_position_internal, b.t.fact_trade, b.calendar)
 
 
+def position_rollforward_vs_book(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day and pool, the holdings that settled trades do not explain."""
+    from fundops.operators import books
+
+    b = book(spark, data_dir)
+    rolled = books.position_rollforward(b.t.fact_position_internal, b.t.fact_trade, b.calendar)
+    return books.rollforward_against_book(rolled, b.t.fact_position_internal, b.calendar)
+
+
+def trade_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every trade through all its reports to its latest status."""
+    from fundops.operators import books
+
+    return books.trade_lifecycle(load(spark, data_dir).fact_trade)
+
+
 def cash_ledger_build(spark: SparkSession, data_dir: str) -> DataFrame:
     from fundops.operators import books
 

@@ -14,7 +14,7 @@ from pyspark.sql.types import DoubleType, FloatType
 from fundops import settings
 from fundops.functions.numeric import nan_to_null
 
-ALL_TABLES = settings.MASTER_TABLES + settings.FEED_TABLES + ("feed_delivery", "vendor_close")
+ALL_TABLES = settings.MASTER_TABLES + settings.FEED_TABLES + ("feed_delivery", "vendor_close", "price_redelivery")
 
 
 def clean_nan(df: DataFrame) -> DataFrame:
