@@ -497,6 +497,7 @@ def close_days(spark: SparkSession, tables, store: Store, days: DataFrame | None
     one JSON document per day). Returns the status rows.
     """
     from fundops.operators import reports
+    from fundops.plans import close_reports
     from fundops.sources import landing
 
     landed = landing.landed_tables(tables, store)
@@ -542,10 +543,9 @@ def close_days(spark: SparkSession, tables, store: Store, days: DataFrame | None
     store.replace_days("run_status", status, "date", days=day_col("date"))
     stored = store.read_days("run_status", status.schema, "date")
     closed = stored.join(F.broadcast(day_col("date")), "date", "left_semi")
-    (
-        closed.withColumn("day", F.col("date")).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        .partitionBy("day").json(store.path("run_status_json"))
-    )
+    close_reports.write_status_documents(store, closed)
+    # reports of these days read what this close read and wrote, until they are closed again
+    store.pin_days(run_days, "cal_date")
     return closed
 
 
@@ -559,6 +559,60 @@ def daily_close_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return close_days(spark, t, st)
 
 
+def _closed_store(spark: SparkSession, data_dir: str) -> Store:
+    """The store of the daily close; the close is run first if it never was."""
+    from fundops.sources.store import PINS
+
+    st = store_for(spark, data_dir)
+    if not st.exists(PINS):
+        daily_close_run(spark, data_dir)
+    return st
+
+
+def daily_report_pack(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the daily workbook's seven tables for every closed day, from what its close stored."""
+    from fundops.plans import close_reports
+
+    return close_reports.write_report_pack(load(spark, data_dir), _closed_store(spark, data_dir))
+
+
+def daily_close_json(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The status document of each closed day, as the alerting flow reads it."""
+    from fundops.plans import close_reports
+
+    return close_reports.read_status_documents(_closed_store(spark, data_dir))
+
+
+#: Breaks of a severity that are large for their pool.
+LARGE_BREAKS = """
+SELECT b.run_date, b.pool_id, count(*) AS breaks, sum(b.mv_impact_cad) AS impact_cad, max(n.nav_cad) AS nav_cad,
+       try_divide(sum(b.mv_impact_cad), max(n.nav_cad)) AS impact_share
+FROM recon_exception b LEFT JOIN fact_nav n ON n.nav_date = b.run_date AND n.pool_id = b.pool_id
+WHERE b.severity = :severity
+GROUP BY b.run_date, b.pool_id
+"""
+
+
+def sql_query(spark: SparkSession, data_dir: str, text: str = LARGE_BREAKS, values: dict | None = None) -> DataFrame:
+    """Answer SQL over the input tables, dim_date and the four result tables, all by name.
+
+    ``values`` fill the text's ``:name`` placeholders and never act as SQL. The tables are
+    temporary views; only those that the text names are computed.
+    """
+    from fundops.sources import landing
+    from fundops.sources.tables import register_views
+
+    b = book(spark, data_dir)
+    register_views(b.t)
+    results = {
+        "dim_date": landing.date_dimension(cal.feed_window(*b.feeds().values())), "dq_result": b.dq,
+        "recon_exception": triaged_breaks(b.breaks, b.triage), "fact_nav": b.nav, "fact_client_holding": b.holdings,
+    }
+    for name, df in results.items():
+        df.createOrReplaceTempView(name)
+    return spark.sql(text, args={"severity": "HIGH"} if values is None else values)
+
+
 def catch_up(spark: SparkSession, data_dir: str, store: Store, target=None) -> DataFrame:
     """Business days up to ``target`` without stored NAV, in date order; they are then landed and closed.
 

@@ -12,7 +12,9 @@ the folders that the manifest names for their day. That gives these properties:
 * a DataFrame read earlier still works after its days were replaced;
 * several tables written by one step become visible together, when the
   manifest for their days is written last;
-* a reader never sees half of a day that is being rewritten.
+* a reader never sees half of a day that is being rewritten;
+* a day can be pinned: its loads of that moment are recorded, and later reads can ask
+  for exactly these, whatever was loaded since.
 
 The root defaults to ``<spark.checkpoint.dir>/fundops`` so that, on a cluster,
 results land in the shared folder the cluster names for checkpoints.
@@ -29,6 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 MANIFEST = "_manifest"
+PINS = "_pins"
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -103,12 +106,13 @@ class Store:
         self.publish_days([table], df.select(day_col) if days is None else days, day_col, load_id)
         return load_id
 
-    def read_days(self, table: str, schema: StructType, day_col: str) -> DataFrame:
-        """Current rows of a day-partitioned table (empty with ``schema`` if never written)."""
+    def read_days(self, table: str, schema: StructType, day_col: str, pinned: bool = False) -> DataFrame:
+        """Current rows of a day-partitioned table, or those of its pinned loads (empty with ``schema`` if never written)."""
         if not self.exists(table):
             return self.spark.createDataFrame([], schema)
         raw = self.spark.read.schema(_with_load_id(schema)).parquet(self.path(table))
-        man = self.manifest().where(F.col("table_name") == table).select(
+        loads = self.pins() if pinned else self.manifest()
+        man = loads.where(F.col("table_name") == table).select(
             F.col("day").alias("_m_day"), F.col("load_id").alias("_m_load")
         )
         cur = raw.join(
@@ -126,6 +130,40 @@ class Store:
         entries = self.spark.read.schema(schema).parquet(self.path(MANIFEST))
         return entries.groupBy("table_name", "day").agg(F.max_by("load_id", "published").alias("load_id"))
 
+    def pin_days(self, days: DataFrame, day_col: str) -> None:
+        """Record the current loads of all tables for ``days``, in place of earlier pins of these days."""
+        chosen = days.select(F.col(day_col).alias("day")).distinct()
+        loads = self.manifest().join(F.broadcast(chosen), "day").withColumn("published", F.lit(time.time_ns()))
+        loads.select("table_name", "day", "load_id", "published").coalesce(1).write.mode("append").parquet(self.path(PINS))
+
+    def pins(self) -> DataFrame:
+        """The pinned ``load_id`` of each ``table_name`` and ``day``."""
+        schema = "table_name string, day date, load_id string, published long"
+        if not self.exists(PINS):
+            return self.spark.createDataFrame([], schema).drop("published")
+        entries = self.spark.read.schema(schema).parquet(self.path(PINS))
+        latest = entries.groupBy("day").agg(F.max("published").alias("published"))
+        return entries.join(F.broadcast(latest), ["day", "published"]).select("table_name", "day", "load_id")
+
+    # -- named files ------------------------------------------------------------
+
+    def write_files(self, folder: str, files: dict[str, str]) -> None:
+        """Write small text files under their names; an earlier file of a name is replaced in one step."""
+        jvm = self.spark.sparkContext._jvm
+        path, options = jvm.org.apache.hadoop.fs.Path, getattr(jvm.org.apache.hadoop.fs, "Options$Rename")
+        fs = path(self.path(folder)).getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(fs.getUri(), self.spark.sparkContext._jsc.hadoopConfiguration())
+        replace = self.spark.sparkContext._gateway.new_array(options, 1)
+        replace[0] = options.OVERWRITE
+        for name, text in files.items():
+            fresh = path(f"{self.path(folder)}/_{uuid.uuid4().hex}")
+            out = fs.create(fresh)
+            try:
+                out.write(text.encode("utf-8"))
+            finally:
+                out.close()
+            context.rename(fresh, path(f"{self.path(folder)}/{name}"), replace)
+
     # -- whole tables -----------------------------------------------------------
 
     def overwrite(self, table: str, df: DataFrame) -> None:
