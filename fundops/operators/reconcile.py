@@ -113,17 +113,16 @@ def register_breaks(sized: DataFrame) -> DataFrame:
     )
 
 
-def position_breaks(
+def open_breaks(
     internal: DataFrame,
     custodian: DataFrame,
     daily: DataFrame,
     security: DataFrame,
     rates: DataFrame,
 ) -> DataFrame:
-    """Registered position breaks of every day (recon_exception layout, triage fields NULL)."""
+    """Position breaks of every day, sized and graded, before they get ids: enough for counts and totals."""
     matched = match_positions(internal, custodian)
-    sized = size_breaks(matched, daily, internal, security, rates)
-    return register_breaks(sized)
+    return size_breaks(matched, daily, internal, security, rates).withColumn("status", F.lit("OPEN"))
 
 
 def settled_trade_cash(trades: DataFrame, security: DataFrame, rates: DataFrame,

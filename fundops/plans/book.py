@@ -66,11 +66,17 @@ class Book:
         return pricing.scrubbed_prices(self.daily, self.calendar)
 
     @cached_property
-    def breaks(self) -> DataFrame:
-        return reconcile.position_breaks(
+    def open_breaks(self) -> DataFrame:
+        """Breaks without ids, for reports that only count or add them up: numbering costs a sort and a join."""
+        return reconcile.open_breaks(
             self.t.fact_position_internal, self.t.fact_position_custodian, self.daily, self.t.dim_security, self.rates
         )
 
+    @cached_property
+    def breaks(self) -> DataFrame:
+        """Registered breaks (recon_exception layout, triage fields NULL)."""
+        return reconcile.register_breaks(self.open_breaks)
+
     @cached_property
     def dq(self) -> DataFrame:
         return quality.dq_check_results(self.feeds(), self.t.dim_security, self.t.dim_pool, self.run_days)

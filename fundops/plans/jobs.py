@@ -341,7 +341,7 @@ def _reports():
 
 def daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     b = book(spark, data_dir)
-    return _reports().daily_summary(b.calendar, b.scorecard, b.nav, b.breaks, b.t.fact_trade)
+    return _reports().daily_summary(b.calendar, b.scorecard, b.nav, b.open_breaks, b.t.fact_trade)
 
 
 def exception_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -378,27 +378,27 @@ def top_breaks_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def period_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     b = book(spark, data_dir)
-    return _reports().period_metrics(b.nav, b.scorecard, b.breaks)
+    return _reports().period_metrics(b.nav, b.scorecard, b.open_breaks)
 
 
 def weekly_rollup(spark: SparkSession, data_dir: str, week_end=None) -> DataFrame:
     b = book(spark, data_dir)
     r = _reports()
-    return r.weekly_rollup(r.period_metrics(b.nav, b.scorecard, b.breaks), b.calendar, week_end)
+    return r.weekly_rollup(r.period_metrics(b.nav, b.scorecard, b.open_breaks), b.calendar, week_end)
 
 
 def monthly_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     b = book(spark, data_dir)
     r = _reports()
-    return r.monthly_rollup(r.period_metrics(b.nav, b.scorecard, b.breaks))
+    return r.monthly_rollup(r.period_metrics(b.nav, b.scorecard, b.open_breaks))
 
 
 def breaks_by_severity(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _reports().breaks_by_severity(book(spark, data_dir).breaks)
+    return _reports().breaks_by_severity(book(spark, data_dir).open_breaks)
 
 
 def breaks_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _reports().breaks_by_type(book(spark, data_dir).breaks)
+    return _reports().breaks_by_type(book(spark, data_dir).open_breaks)
 
 
 def nav_by_pool(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
@@ -420,22 +420,22 @@ def top_breaks_overall(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kpi_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     b = book(spark, data_dir)
-    return _reports().kpi_snapshot(b.nav, b.scorecard, b.breaks)
+    return _reports().kpi_snapshot(b.nav, b.scorecard, b.open_breaks)
 
 
 def daily_narrative(spark: SparkSession, data_dir: str) -> DataFrame:
     r = _reports()
     b = book(spark, data_dir)
-    return r.daily_narrative(r.kpi_snapshot(b.nav, b.scorecard, b.breaks))
+    return r.daily_narrative(r.kpi_snapshot(b.nav, b.scorecard, b.open_breaks))
 
 
 def break_type_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _reports().break_type_summary(book(spark, data_dir).breaks)
+    return _reports().break_type_summary(book(spark, data_dir).open_breaks)
 
 
 def bi_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     b = book(spark, data_dir)
-    return _reports().bi_measures(b.calendar, b.t.dim_pool, b.nav, b.dq, b.breaks, b.t.fact_trade)
+    return _reports().bi_measures(b.calendar, b.t.dim_pool, b.nav, b.dq, b.open_breaks, b.t.fact_trade)
 
 
 def breaks_by_owner(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -444,11 +444,11 @@ def breaks_by_owner(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def break_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _reports().break_matrix(book(spark, data_dir).breaks)
+    return _reports().break_matrix(book(spark, data_dir).open_breaks)
 
 
 def open_break_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _reports().open_break_trend(book(spark, data_dir).breaks)
+    return _reports().open_break_trend(book(spark, data_dir).open_breaks)
 
 
 def unit_price_trend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -466,7 +466,7 @@ def distinct_held_securities_approx(spark: SparkSession, data_dir: str) -> DataF
 
 
 def break_impact_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _reports().break_impact_percentiles(book(spark, data_dir).breaks)
+    return _reports().break_impact_percentiles(book(spark, data_dir).open_breaks)
 
 
 # -- loading, daily close and restatement -----------------------------------
@@ -763,7 +763,7 @@ def daily_status(spark: SparkSession, data_dir: str) -> DataFrame:
     })
     b = Book(kept, days=accepted.select(F.col("feed_date").alias("cal_date")))
     days = b.run_days.select(F.col("cal_date").alias("date"))
-    return reports.run_status(days, quality.dq_scorecard(b.dq), b.nav, b.breaks)
+    return reports.run_status(days, quality.dq_scorecard(b.dq), b.nav, b.open_breaks)
 
 
 def run_totals(spark: SparkSession, data_dir: str) -> DataFrame:
