@@ -33,7 +33,7 @@ _NEVER = 1 << 60
 #: White space as Unicode defines it.
 _SPACE = r"\t-\r\x20\x85\xa0  -     　"
 #: Words and token pairs that a task remembers.
-_REMEMBERED = 50_000
+_REMEMBERED = 100_000
 #: Texts whose ids a task hands over at once.
 _HANDED = 500
 
@@ -45,16 +45,9 @@ def _byte_letters() -> list[str]:
     return [chr(b if b in plain else next(spare)) for b in range(256)]
 
 
-@lru_cache(maxsize=1)
-def _unassigned() -> regex.Pattern:
-    """Finds characters that Python's own tables do not know yet."""
-    edges, before = [], False
-    for code in range(0x110001):
-        unknown = code < 0x110000 and unicodedata.category(chr(code)) == "Cn"
-        if unknown != before:
-            edges.append(code)
-        before = unknown
-    return regex.compile("[" + "".join(f"\\U{a:08x}-\\U{b - 1:08x}" for a, b in zip(edges[::2], edges[1::2])) + "]")
+def _has_new_letters(text: str) -> bool:
+    """Whether a text has characters that Python's own tables do not know yet."""
+    return not text.isascii() and any(unicodedata.category(c) == "Cn" for c in set(text))
 
 
 class BytePairCodec:
@@ -175,7 +168,7 @@ class BytePairCodec:
         return b"".join([*out, self._encode_plain(text[begin:])])
 
     def _encode_plain(self, text: str) -> bytes:
-        if not text.isascii() and _unassigned().search(text):
+        if _has_new_letters(text):
             words = self._library.pre_tokenizer.pre_tokenize_str(self._library.normalizer.normalize_str(text))
             return b"".join([self._encode_letters(word) for word, _ in words])
         # letter by letter, a capital sigma has one small form wherever it stands

@@ -17,7 +17,7 @@ from fundops.llm.sampling import LONGEST, labelled_sample
 from fundops.llm.secrets import find_secrets, listed, redacted
 from fundops.llm.shards import deal_into_shards
 
-ODD = ["", " \t", "İstanbul ΣΑΣ", "a\x1cb\x85c", "é<|endoftext|>É", "don't WE'LL 12345", "日本語 🎉", "ab" * 400, "½ ² ①", "\x00 a\x00b"]
+ODD = ["", "a\u1c89B \U00010d50c", " \t", "İstanbul ΣΑΣ", "a\x1cb\x85c", "é<|endoftext|>É", "don't WE'LL 12345", "日本語 🎉", "ab" * 400, "½ ² ①", "\x00 a\x00b"]
 
 
 def test_encoding_equals_the_library():
