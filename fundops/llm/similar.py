@@ -22,6 +22,7 @@ Shingles and sets are identified by 64-bit hashes.
 from __future__ import annotations
 
 import hashlib
+import uuid
 from collections.abc import Iterator
 
 import numpy as np
@@ -31,7 +32,7 @@ from pyspark.sql import functions as F
 
 from fundops.llm.graph import connected_components
 from fundops.llm.shingles import mix, shingle_sets
-from fundops.sources.store import ensure_checkpoint_dir
+from fundops.sources.store import checkpoint_root, ensure_checkpoint_dir
 
 #: Tokens in a group at most; a longer document is a group of its own.
 GROUP_TOKENS = 400_000
@@ -364,9 +365,13 @@ def one_of_each(docs: DataFrame, percent: int = 80, width: int = 5) -> DataFrame
     first = found.groupBy("component").agg(F.min(F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", "text_key")).alias("first"))
     rows = found.groupBy("component", "doc_id", "text_key").count().join(first, "component")
     stays = F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("text_key") == F.col("first.text_key"))
-    name = lambda rows: rows.select(F.col("doc_id").alias("gone_id"), F.col("text_key").alias("gone_key"))
+    marked = rows.select(F.col("doc_id").alias("copy_id"), F.col("text_key").alias("copy_key"), stays.alias("stays"), "count").where("NOT stays OR count > 1")
+    # written first, so that Spark knows the list's size before it decides whether the texts must be shuffled
+    path = f"{checkpoint_root(docs.sparkSession).rstrip('/')}/copies-{uuid.uuid4().hex}"
+    marked.write.parquet(path)
+    copies = docs.sparkSession.read.parquet(path)
     keyed = docs.select(F.struct("*").alias("row"), F.col("doc_id").cast("long").alias("id"), F.xxhash64("text").alias("key"))
-    same = F.col("id").eqNullSafe(F.col("gone_id")) & (F.col("key") == F.col("gone_key"))
-    single = keyed.join(name(rows.where(~stays | (F.col("count") > 1))), same, "left_anti")
-    repeated = keyed.join(name(rows.where(stays & (F.col("count") > 1))), same, "left_semi").dropDuplicates(["id", "key"])
+    same = F.col("id").eqNullSafe(F.col("copy_id")) & (F.col("key") == F.col("copy_key"))
+    single = keyed.join(copies, same, "left_anti")
+    repeated = keyed.join(copies.where("stays"), same, "left_semi").dropDuplicates(["id", "key"])
     return single.union(repeated).select("row.*")
