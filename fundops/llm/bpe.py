@@ -24,6 +24,8 @@ import pandas as pd
 import regex
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
+
+from fundops.llm.rows import small_batches
 from tokenizers import Tokenizer
 
 #: Stands for the end-of-word mark inside a word; no byte letter has this code.
@@ -199,6 +201,7 @@ class BytePairEncoder:
     """Columns that encode texts on Spark; the file is read once and sent to the tasks (about 2 MB)."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
+        small_batches(spark)
         with open(path, encoding="utf-8") as file:
             self._spec = spark.sparkContext.broadcast(file.read())
 

@@ -11,6 +11,7 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fundops.llm.rows import small_batches
 from fundops.llm.sampling import labelled_sample
 
 UNKNOWN = "und"
@@ -84,6 +85,7 @@ class LanguageDetector:
     """Predicts the language of texts on Spark."""
 
     def __init__(self, spark: SparkSession, model: LanguageModel) -> None:
+        small_batches(spark)
         self._model = spark.sparkContext.broadcast(model)
 
     @classmethod

@@ -31,6 +31,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundops.llm.graph import connected_components
+from fundops.llm.rows import small_batches
 from fundops.llm.shingles import mix, shingle_sets
 from fundops.sources.store import checkpoint_root, ensure_checkpoint_dir
 
@@ -323,6 +324,7 @@ def similar_components(docs: DataFrame, percent: int = 80, width: int = 5, group
         raise ValueError("percent must be above 10 and at most 100")
     spark = docs.sparkSession
     ensure_checkpoint_dir(spark)
+    small_batches(spark)
     docs = docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("text_key"))
     slim = docs.mapInPandas(_describe(width), "doc_id long, text_key long, n_shingles long, set_id long").checkpoint()
 
