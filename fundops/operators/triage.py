@@ -36,20 +36,21 @@ CONTEXT_COLUMNS = [
 def recent_trades(trades: DataFrame, keys: DataFrame, depth: int = settings.RECENT_TRADE_DEPTH) -> DataFrame:
     """For each (run_date, security_id) in ``keys``: the ``depth`` latest trades with feed_date <= run_date.
 
-    Works on trades alone first: a sliding window of ``depth`` rows per
-    security gives, at each day's last trade, that day's most recent trades.
-    Those per-day snapshots are then carried forward onto the requested keys
-    with a last-non-NULL window over the union, an as-of join that never
-    pairs every break with every earlier trade.
+    Works on trades alone first: each security and day keeps its ``depth`` latest trades,
+    which Spark limits inside each task before the shuffle, so a much traded security
+    brings no more rows than its days allow. A sliding window over the rest gives, at each
+    day's last trade, the most recent trades of that moment. Those per-day snapshots are
+    then carried forward onto the requested keys with a last-non-NULL window over the
+    union, an as-of join that never pairs every break with every earlier trade.
     """
     t = trades.where(F.col("security_id").isNotNull()).select("security_id", "feed_date", "trade_id", "id", "status")
-    order = [F.col("feed_date"), F.col("trade_id").asc_nulls_first(), F.col("id")]
-    w = Window.partitionBy("security_id").orderBy(*order).rowsBetween(-(depth - 1), 0)
-    t = t.withColumn("_recent", F.collect_list(F.struct("trade_id", "status")).over(w))
-    last = Window.partitionBy("security_id", "feed_date").orderBy(
+    latest = Window.partitionBy("security_id", "feed_date").orderBy(
         F.col("trade_id").desc_nulls_last(), F.col("id").desc()
     )
-    snaps = t.withColumn("_rn", F.row_number().over(last)).where(F.col("_rn") == 1).select(
+    t = t.withColumn("_rn", F.row_number().over(latest)).where(F.col("_rn") <= depth)
+    w = Window.partitionBy("security_id").orderBy("feed_date", F.col("_rn").desc()).rowsBetween(-(depth - 1), 0)
+    t = t.withColumn("_recent", F.collect_list(F.struct("trade_id", "status")).over(w))
+    snaps = t.where(F.col("_rn") == 1).select(
         "security_id", F.col("feed_date").alias("d"), F.lit(0).alias("kind"), "_recent"
     )
     asks = keys.select(
