@@ -265,6 +265,42 @@ def break_aging(breaks: DataFrame, calendar: DataFrame) -> DataFrame:
     )
 
 
+def break_episodes(breaks: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Runs of consecutive business days on which the same pool, security and break type broke.
+
+    Each run is described as the break of its first day (``run_date``, with a ``break_id`` made
+    of its key, so that triage can explain it), its length in days, and whether it lasts until
+    the calendar's end. Several breaks of a key on one day count once.
+    """
+    keys = ["pool_id", "security_id", "break_type"]
+    cal = calendar.select(F.col("cal_date").alias("run_date"), "day_index")
+    days = breaks.groupBy(*keys, "run_date").agg(F.max("severity").alias("severity")).join(cal, "run_date")
+    w = Window.partitionBy(*keys).orderBy("day_index")
+    runs = days.withColumn("_island", F.col("day_index") - F.row_number().over(w)).groupBy(*keys, "_island").agg(
+        F.min("run_date").alias("run_date"), F.min_by("severity", "run_date").alias("severity"),
+        F.count(F.lit(1)).cast("int").alias("days"), F.max("day_index").alias("_last"),
+    )
+    last = calendar.agg(F.max("day_index")).scalar()
+    return runs.select(
+        F.to_json(F.struct(*keys, "run_date")).alias("break_id"), "run_date", *keys, "severity", "days",
+        (F.col("_last") == last).alias("still_open"),
+    )
+
+
+def break_clearance(episodes: DataFrame, triage_rows: DataFrame) -> DataFrame:
+    """How many episodes each root cause and owner team had, and how long the cleared ones took."""
+    causes = triage_rows.select("break_id", "root_cause", "owner_team")
+    cleared = ~F.col("still_open")
+    return episodes.join(causes, "break_id").groupBy("root_cause", "owner_team").agg(
+        F.count(F.lit(1)).alias("episodes"),
+        F.count_if(cleared).alias("cleared"),
+        F.count_if("still_open").alias("still_open"),
+        F.count_if(cleared & (F.col("days") == 1)).alias("cleared_after_one_day"),
+        F.avg(F.when(cleared, F.col("days"))).alias("mean_days"),
+        F.max("days").alias("longest_days"),
+    )
+
+
 def custodian_timing_lag(internal: DataFrame, custodian: DataFrame) -> DataFrame:
     """Custodian rows reported a day behind, per day and pool, and how many of them the book explains.
 

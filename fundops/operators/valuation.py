@@ -335,3 +335,65 @@ def currency_exposure(internal: DataFrame, scrubbed: DataFrame, security: DataFr
         F.count(F.lit(1)).alias("holdings"),
         F.count_if(term.isNull()).alias("unvalued_holdings"),
     )
+
+
+def client_look_through(internal: DataFrame, scrubbed: DataFrame, security: DataFrame, rates: DataFrame,
+                        pools: DataFrame, allocation: DataFrame, as_of=None) -> DataFrame:
+    """What each client holds of every security through all its pools on one day.
+
+    ``as_of`` defaults to the latest business day of the book. A client owns its share of the
+    pool's units of each holding; cash is left out. Positions are reduced to one row per pool
+    and security before they meet the clients of the pool. Rows without a security or value
+    and allocations without units are left out.
+    """
+    if as_of is None:
+        as_of = internal.where(F.weekday("feed_date") < 5).agg(F.max("feed_date")).scalar()
+    else:
+        as_of = F.lit(as_of).cast("date")
+    prices = scrubbed.select(F.col("price_day").alias("feed_date"), "security_id", "scrubbed_price")
+    held = internal.where((F.col("feed_date") == as_of) & F.col("security_id").isNotNull())
+    held = held.join(pools.select("pool_id"), "pool_id", "left_semi").join(prices, ["feed_date", "security_id"], "left")
+    held = attach_rate(held, security, rates, "feed_date")
+    value = F.col("quantity") * F.coalesce(F.col("scrubbed_price"), F.col("cost_basis_local")) * F.col("fx_rate")
+    held = held.withColumn("value", value).where(F.col("value").isNotNull()).groupBy("pool_id", "security_id").agg(
+        F.sum("value").alias("value"))
+    units = allocation.groupBy("pool_id").agg(exact_sum(F.col("units_held")).alias("units")).where("units != 0")
+    shares = allocation.where("units_held != 0").join(units, "pool_id").groupBy("client_id", "pool_id").agg(
+        F.sum(F.col("units_held") / F.col("units")).alias("share"))
+    exposure = shares.join(held, "pool_id").groupBy("client_id", "security_id").agg(
+        F.count(F.lit(1)).alias("pools"), F.sum(F.col("share") * F.col("value")).alias("exposure_cad"))
+    total = F.sum("exposure_cad").over(Window.partitionBy("client_id"))
+    return exposure.withColumn("_total", total).select(
+        "client_id", "security_id", "pools", "exposure_cad",
+        F.when(F.col("_total") != 0, F.col("exposure_cad") / F.col("_total")).alias("share_of_client"))
+
+
+def client_statement(allocation: DataFrame, clients: DataFrame, nav: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Opening and closing value, fees borne and return per client, pool and calendar month.
+
+    A month opens with the last business day before it (the first month with its own first
+    one) and closes with its last. The client bears its share of the pool's fees of all days
+    after the opening up to the closing. NAV is reduced to one row per pool and month first.
+    """
+    month = F.trunc("cal_date", "month")
+    months = calendar.groupBy(month.alias("month")).agg(
+        F.coalesce(F.min_by("prior_date", "cal_date"), F.min("cal_date")).alias("opening"), F.max("cal_date").alias("closing"))
+    days = calendar.select(month.alias("month"), F.col("cal_date").alias("nav_date")).union(
+        months.select("month", "opening")).distinct().join(months, "month")
+    fee = F.when(F.col("nav_date") > F.col("opening"), F.coalesce(F.col("liabilities_cad"), F.lit(0.0)))
+    price = lambda day: F.max(F.when(F.col("nav_date") == F.col(day), F.col("unit_price")))
+    by_pool = nav.join(F.broadcast(days), "nav_date").groupBy("month", "pool_id").agg(
+        F.coalesce(F.sum(fee), F.lit(0.0)).alias("fees"), F.max("units_outstanding").alias("units"),
+        price("opening").alias("open_price"), price("closing").alias("close_price"), F.lit(True).alias("valued"))
+    names = clients.groupBy("client_id").agg(F.first("client_name").alias("client_name"))
+    every = F.sort_array(F.collect_list("month")).alias("months")
+    rows = allocation.select("client_id", "pool_id", "units_held", F.explode(months.agg(every).scalar()).alias("month"))
+    rows = rows.join(by_pool, ["month", "pool_id"], "left").join(names, "client_id", "left")
+    # a pool without NAV is worth nothing; a NULL unit price leaves the value unknown
+    value = lambda price: round_half_away(F.col("units_held") * F.when(F.col("valued"), F.col(price)).otherwise(F.lit(0.0)), 2)
+    share = F.when(F.col("units") != 0, F.col("units_held") / F.col("units") * F.col("fees")).otherwise(F.lit(0.0))
+    growth = F.when(F.col("open_price") != 0, (F.col("close_price") / F.col("open_price") - 1) * 100)
+    return rows.select(
+        "month", "client_id", "client_name", "pool_id", value("open_price").alias("opening_value_cad"),
+        value("close_price").alias("closing_value_cad"),
+        F.when(F.col("units_held").isNotNull(), share).alias("fees_cad"), growth.alias("return_pct"))

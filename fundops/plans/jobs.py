@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundops.operators import calendar as cal
-from fundops.operators import pricing, quality, reconcile, valuation
+from fundops.operators import forecast, pricing, quality, reconcile, valuation
 from fundops.plans.book import Book
 from fundops.sources.store import Store
 from fundops.sources.tables import load
@@ -101,6 +101,13 @@ def break_aging(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconcile.break_aging(b.breaks, b.calendar)
 
 
+def break_clearance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long breaks take to clear, per root cause and owner team; each episode is triaged on its first day."""
+    b = book(spark, data_dir)
+    episodes = reconcile.break_episodes(b.open_breaks, b.calendar).checkpoint(eager=True)
+    return reconcile.break_clearance(episodes, rule_triage(b, episodes))
+
+
 # -- data quality ------------------------------------------------------------
 
 DQ_COLUMNS = quality.RESULT_COLUMNS
@@ -213,6 +220,29 @@ def restatement_impact(spark: SparkSession, data_dir: str, corrected: DataFrame
     )
 
 
+def client_look_through(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """What each client holds of every security through all its pools."""
+    b = book(spark, data_dir)
+    return valuation.client_look_through(
+        b.t.fact_position_internal, b.scrubbed, b.t.dim_security, b.rates, b.t.dim_pool, b.t.client_allocation, as_of)
+
+
+def client_statement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly statements of all clients; a month's earlier statements are replaced."""
+    b = book(spark, data_dir)
+    st = store_for(spark, data_dir)
+    statements = valuation.client_statement(b.t.client_allocation, b.t.dim_client, b.nav, b.calendar)
+    months = b.calendar.select(F.trunc("cal_date", "month").alias("month")).distinct()
+    st.replace_days("client_statement", statements, "month", days=months)
+    return st.read_days("client_statement", statements.schema, "month")
+
+
+def cash_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each pool's cash as its pending trades settle, as seen on every business day."""
+    b = book(spark, data_dir)
+    return forecast.cash_forecast(b.t.fact_trade, b.t.fact_cash, b.t.dim_pool, b.t.dim_security, b.rates, b.calendar)
+
+
 # -- triage ------------------------------------------------------------------
 
 

@@ -52,3 +52,15 @@ def assert_same_rows(spark_df, expected: pd.DataFrame, drop: tuple[str, ...] = (
     assert len(a) == len(b), f"{len(a)} rows, expected {len(b)}"
     diffs = [(x, y) for x, y in zip(a, b) if x != y]
     assert not diffs, f"{len(diffs)} rows differ, e.g. {diffs[:3]}"
+
+
+def assert_close_rows(spark_df, expected: pd.DataFrame) -> None:
+    """For results that are not rounded: sums may differ in their last digits with the order of their terms."""
+    got = spark_df.toPandas()
+    assert list(expected.columns) == list(got.columns), (list(expected.columns), list(got.columns))
+    keys_first = sorted(got.columns, key=lambda c: got[c].dtype.kind == "f")
+    a, b = rows_of(got, keys_first), rows_of(expected, keys_first)
+    assert len(a) == len(b), f"{len(a)} rows, expected {len(b)}"
+    same = lambda x, y: math.isclose(x, y, rel_tol=1e-9, abs_tol=1e-5) if isinstance(x, float) and isinstance(y, float) else x == y
+    diffs = [(x, y) for x, y in zip(a, b) if not all(map(same, x, y))]
+    assert not diffs, f"{len(diffs)} rows differ, e.g. {diffs[:3]}"
