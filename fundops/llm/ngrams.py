@@ -51,9 +51,15 @@ def _coded(p: np.ndarray) -> np.ndarray:
 _DECODED = 10.0 ** (-np.arange(65536) / _STEPS)
 
 
+def _arrow_uri(folder: str) -> str:
+    """The folder as Arrow names it: Hadoop's schemes for S3 are ``s3a`` and ``s3n``, Arrow's is ``s3``."""
+    scheme, mark, rest = folder.partition("://")
+    return f"s3://{rest}" if mark and scheme.lower() in ("s3a", "s3n") else folder
+
+
 def _write(folder: str, name: str, array: np.ndarray) -> None:
     """Write a file at once, so that a task that runs again replaces it by the same content."""
-    system, path = fs.FileSystem.from_uri(folder)
+    system, path = fs.FileSystem.from_uri(_arrow_uri(folder))
     raw = io.BytesIO()
     np.save(raw, array)
     if isinstance(system, fs.LocalFileSystem):
@@ -69,7 +75,7 @@ def _write(folder: str, name: str, array: np.ndarray) -> None:
 
 def _mapped(folder: str, name: str) -> np.ndarray:
     """A file as a memory-mapped array; one from another store is mapped from an unnamed local copy."""
-    system, path = fs.FileSystem.from_uri(folder)
+    system, path = fs.FileSystem.from_uri(_arrow_uri(folder))
     if isinstance(system, fs.LocalFileSystem):
         array = np.load(f"{path}/{name}", mmap_mode="r" if os.path.getsize(f"{path}/{name}") > 4096 else None)
         return np.asarray(array)

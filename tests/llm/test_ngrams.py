@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 
 from fundops.llm import monotone
-from fundops.llm.ngrams import DISCOUNT, score_texts
+from fundops.llm.ngrams import DISCOUNT, _arrow_uri, score_texts
 
 
 @pytest.mark.parametrize("step", [1, 40, 3000, 10**6])
@@ -20,6 +20,11 @@ def test_pointers(step):
     assert monotone.value_at(monotone.encode(np.zeros(1, dtype=np.int64)), np.array([0])) == 0
 
 
+def test_model_folders_in_any_store():
+    assert _arrow_uri("s3a://bucket/a b") == "s3://bucket/a b" and _arrow_uri("s3n://bucket/x") == "s3://bucket/x"
+    assert all(_arrow_uri(x) == x for x in ("/tmp/s3a", "file:///tmp/x", "hdfs://name/x", "s3://bucket/s3a://x"))
+
+
 def plain_scores(rows, order=3):
     def tokens(text):
         return ["</s>", *(text or "").lower().split(), "</s>"]
