@@ -79,6 +79,21 @@ def test_look_through_splits_every_holding(spark, security, rates):
     assert found == {("C", "A"): (2, 18.0, pytest.approx(18 / 34)), ("C", "U"): (1, 16.0, pytest.approx(16 / 34)), ("D", "A"): (1, pytest.approx(20.0), 1.0)}
 
 
+def test_look_through_adds_up_many_pools_without_gathering_clients(spark, security, rates):
+    # every pool holds A and client C owns all pools; each pool also holds a security of its own
+    many = range(80)
+    held = [(day(6), f"P{i}", s, 1.0, 1.0) for i in many for s in ("A", f"X{i}")]
+    internal = spark.createDataFrame(held, "feed_date date, pool_id string, security_id string, quantity double, cost_basis_local double")
+    scrubbed = spark.createDataFrame([(day(6), s, 1.0) for s in ["A", *(f"X{i}" for i in many)]], "price_day date, security_id string, scrubbed_price double")
+    pools = spark.createDataFrame([(f"P{i}",) for i in many], "pool_id string")
+    units = spark.createDataFrame([(c, f"P{i}", 1.0) for i in many for c in ("C", f"D{i}")], "client_id string, pool_id string, units_held double")
+    master = spark.createDataFrame([(s, "CAD") for s in ["A", *(f"X{i}" for i in many)]], "security_id string, currency string")
+    result = valuation.client_look_through(internal, scrubbed, master, rates, pools, units)
+    found = {(r.client_id, r.security_id): (r.pools, r.exposure_cad) for r in result.collect()}
+    assert found == {("C", "A"): (80, 40.0)} | {("C", f"X{i}"): (1, 0.5) for i in many} | {(f"D{i}", s): (1, 0.5) for i in many for s in ("A", f"X{i}")}
+    assert "Window" not in result._jdf.queryExecution().toString()
+
+
 def test_recent_trades_across_days(spark):
     rows = [(f"S{i % 2}", day(2 + i // 9), None if i % 7 == 0 else f"T{i * 37 % 50:02}", i, "PENDING" if i % 5 == 0 else "SETTLED") for i in range(60)]
     trades = spark.createDataFrame(rows, "security_id string, feed_date date, trade_id string, id long, status string")
