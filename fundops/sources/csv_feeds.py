@@ -125,7 +125,8 @@ def load_days(spark: SparkSession, root: str, store: Store, schemas: dict[str, S
 
     def writer(table: str):
         chosen = {path: headers[path] for (day, name), path in delivered.items() if name == table and accepted[day]}
-        return lambda: store.write_days(prefix + table, read_files(spark, chosen, schemas[table]), "feed_date", load_id)
+        # a file holds one day and is read by one task
+        return lambda: store.write_days(prefix + table, read_files(spark, chosen, schemas[table]), "feed_date", load_id, by_day=True)
 
     run_concurrently(*[writer(table) for table in schemas])
     landed_days = spark.createDataFrame([(day,) for day in days if accepted[day]], "feed_date date")

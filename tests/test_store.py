@@ -61,3 +61,10 @@ def test_late_files_and_folders_are_landed(spark, small_dir):
     batch = fresh(spark)
     expected = landing.ingest_status(landing.land_feeds(t, batch), landing.landed_tables(t, batch))
     assert sorted(map(tuple, streamed.collect())) == sorted(map(tuple, expected.collect()))
+
+
+def test_rows_that_lie_by_day_are_written_by_their_tasks(spark, tmp_path):
+    store = Store(spark, str(tmp_path))
+    rows = spark.range(0, 4, 1, 4).selectExpr("id", "DATE'2026-03-02' AS feed_date")
+    store.write_days("landed", rows, "feed_date", "a", by_day=True)
+    assert len(list((tmp_path / "landed").rglob("part-*.parquet"))) == 4
