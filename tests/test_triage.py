@@ -53,3 +53,14 @@ def test_example_classifier_keeps_priority(spark):
     found = {r.break_id: r for r in triage.triage_model(context, breaks, triage.signal_classifier).collect()}
     assert (found["B0"]["mode"], found["B0"].priority, found["B0"].root_cause) == ("model", "P1", "UNSETTLED_TRADE")
     assert found["B1"]["mode"] == "rule"
+
+
+def test_price_flags_are_set_before_prices_are_joined(spark):
+    day, before = datetime.date(2026, 3, 3), datetime.date(2026, 3, 2)
+    # prices made up for the test: B moves by half and carries an old timestamp
+    rows = [(before, "A", 10.0, before), (before, "B", 10.0, before), (day, "A", 10.0, day), (day, "B", 15.0, before)]
+    price = spark.createDataFrame(rows, "feed_date date, security_id string, price double, price_timestamp date")
+    flags = triage.price_flags(price, price.withColumnRenamed("price", "avg_price"))
+    found = {(r.run_date, r.security_id): (r.price_stale, r.price_outlier, r.price_bad) for r in flags.collect()}
+    assert found == {(d, s): (True,) * 3 if (d, s) == (day, "B") else (False,) * 3 for d, s, *_ in rows}
+    assert "price_timestamp" not in flags._jdf.queryExecution().optimizedPlan().toString().split("Join")[0]
